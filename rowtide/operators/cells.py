@@ -42,12 +42,13 @@ def normalized_image(image_col: str = "image"):
     return F.transform_values(F.col(image_col), lambda _k, v: blank_to_sentinel(v))
 
 
-def cell_mutations(changes: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
+def cell_mutations(changes: DataFrame, family: str = DEFAULT_FAMILY, keep: list[str] | None = None) -> DataFrame:
     """Expand accepted changes (op, pos, image, key_text) into cell writes.
 
     One row per cell write: (row_key, family, qualifier, value, seq), with
-    seq the change's log position.  A change keyed by its image only, so a
+    seq the change's log position.  A change is keyed by its image only, so a
     primary-key change writes the new row and leaves the old one untouched.
+    ``keep`` columns of the change are carried onto its cells.
     """
     image = normalized_image()
     flag = F.lit(DELETE_FLAG)
@@ -60,6 +61,7 @@ def cell_mutations(changes: DataFrame, family: str = DEFAULT_FAMILY) -> DataFram
         .otherwise(image)
     )
     return changes.select(
+        *(keep or []),
         salted_row_key(F.col("key_text")).alias("row_key"),
         F.lit(family).alias("family"),
         F.explode(writes).alias("qualifier", "value"),
@@ -67,17 +69,17 @@ def cell_mutations(changes: DataFrame, family: str = DEFAULT_FAMILY) -> DataFram
     )
 
 
-def fold_cells(cells: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def fold_cells(cells: DataFrame, extra: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
     """Latest write per (row_key, family, qualifier), comparing ``seq`` as text.
 
     Plans as a partial aggregation before the shuffle and a final one after,
     so a hot row key is collapsed on the map side.  ``extra`` columns travel
-    with the winning value.
+    with the winning value; ``by`` columns fold separately (e.g. per batch).
     """
-    extra = extra or []
+    extra, by = extra or [], by or []
     winner = F.max_by(F.struct("value", *extra), F.col("seq"))
-    folded = cells.groupBy(*CELL_KEY).agg(winner.alias("_w"), F.max("seq").alias("seq"))
-    return folded.select(*CELL_KEY, "_w.value", *[f"_w.{c}" for c in extra], "seq")
+    folded = cells.groupBy(*by, *CELL_KEY).agg(winner.alias("_w"), F.max("seq").alias("seq"))
+    return folded.select(*by, *CELL_KEY, "_w.value", *[f"_w.{c}" for c in extra], "seq")
 
 
 def wide_row_view(state: DataFrame) -> DataFrame:

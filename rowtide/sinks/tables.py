@@ -9,13 +9,19 @@ table stages the new rows first.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.operators.merge import first_per_key, partition_values
 from rowtide.session import materialize
 
+PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Rank column of merge candidates: 0 for delta rows, 1 for rows already in the table.
+DELTA_FIRST = "_delta_first"
+
 # CSV settings that keep every value exact: null and empty text stay apart
 # (null is an empty field, empty text is ""), surrounding blanks are kept and
 # timestamps keep their microseconds and zone.
@@ -98,6 +104,20 @@ def orc_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str
     df.write.mode("overwrite").partitionBy(*partition_cols).orc(path)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a SQL setting for the duration of one write, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions of ``table`` that ``df`` has rows for.
 
@@ -106,7 +126,8 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     ordered = df.select(*spark.table(table).columns)
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    with session_setting(spark, PARTITION_OVERWRITE_MODE, "dynamic"):
+        ordered.write.insertInto(table, overwrite=True)
 
 
 def drop_partitions(spark: SparkSession, table: str, partition_col: str, values: Sequence) -> None:
@@ -119,6 +140,7 @@ def drop_partitions(spark: SparkSession, table: str, partition_col: str, values:
 def recover_partitions(spark: SparkSession, table: str) -> None:
     """Register partition folders that were written outside the catalog."""
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
 
 
 def load_files(
@@ -142,17 +164,22 @@ def load_files(
 
 
 def replace_table(spark: SparkSession, table: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
-    """Replace ``table`` with ``rows``, even when ``rows`` reads that table.
+    """Replace ``table``'s whole content with ``rows``, even when ``rows`` reads that table.
 
-    The new rows are staged as their own table first; only then is the old
-    table dropped and the staging table renamed into its place.  This is not
-    atomic: a reader between the drop and the rename finds no table.
+    The new rows are first written to a staging table of their own, so the
+    result no longer depends on the old table; then the old content is
+    overwritten from the staging copy (same name, schema and partitioning)
+    and the staging table, made by this call, is dropped.  This is not
+    atomic: a reader during the overwrite may see a partial table.
     """
     staging = f"{table}__staging"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    rows.write.format("parquet").partitionBy(*partition_cols).saveAsTable(staging)
-    spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    if table_exists(spark, staging):
+        raise RuntimeError(f"staging table {staging} already exists; an earlier replace did not finish")
+    columns = spark.table(table).columns
+    rows.select(*columns).write.format("parquet").partitionBy(*partition_cols).saveAsTable(staging)
+    with session_setting(spark, PARTITION_OVERWRITE_MODE, "static"):
+        spark.table(staging).select(*columns).write.insertInto(table, overwrite=True)
+    spark.sql(f"DROP TABLE {staging}")
 
 
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
@@ -176,3 +203,46 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
 def staged(df: DataFrame) -> DataFrame:
     """Rows cut from their sources, so that a later write may replace those sources."""
     return materialize(df)
+
+
+def partition_merge(
+    spark: SparkSession,
+    table: str,
+    delta: DataFrame,
+    keys: Sequence[str],
+    order: Sequence,
+    partition_col: str,
+) -> None:
+    """Merge ``delta`` into a partitioned table by key, rewriting only touched partitions.
+
+    Candidates are the table's rows in the partitions the delta mentions
+    (read with partition pruning) plus every delta row; per non-null key the
+    first candidate in ``order`` is kept (``order`` may use the column
+    ``DELTA_FIRST``: 0 for delta rows, 1 for table rows), and rows with a
+    null key are all kept.  Each touched partition then holds exactly the
+    kept rows with its value, even none; untouched partitions keep their
+    files, so a key that moved keeps its old row there.
+    """
+    columns = spark.table(table).columns
+    touched = partition_values(delta, partition_col)
+    if not touched:
+        return
+    base = spark.table(table).where(F.col(partition_col).isin(touched))
+    candidates = base.select(*columns, F.lit(1).alias(DELTA_FIRST)).unionByName(
+        delta.select(*columns, F.lit(0).alias(DELTA_FIRST))
+    )
+    key_null = F.lit(False)
+    for k in keys:
+        key_null = key_null | F.col(k).isNull()
+    keyed = first_per_key(candidates.where(~key_null), keys, order)
+    merged = keyed.unionByName(candidates.where(key_null)).select(*columns)
+    rows = staged(merged)
+    overwrite_partitions(rows, table)
+    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    drop_partitions(spark, table, partition_col, [v for v in touched if v not in present])
+
+
+def partition_merge_from_path(spark: SparkSession, table: str, delta_path: str, keys: Sequence[str],
+                              order: Sequence, partition_col: str) -> None:
+    """Job entry point: merge the Parquet delta at ``delta_path`` into ``table``."""
+    partition_merge(spark, table, spark.read.parquet(delta_path), keys, order, partition_col)
