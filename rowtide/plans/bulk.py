@@ -229,3 +229,55 @@ def initial_load_then_replicate(spark: SparkSession, tables_dir: str) -> DataFra
     )
     folded = fold_cells(load_cells.unionByName(log_cells), extra=["source"])
     return folded.select("row_key", "family", "qualifier", "value", "source")
+
+
+# Reference SQL (DuckDB) for the key, range and cell jobs over member_dw.
+_UTC_TEXT = """(strftime(updated_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') ||
+  CASE WHEN epoch_us(updated_at) % 1000000 = 0 THEN ''
+       ELSE '.' || rtrim(lpad((epoch_us(updated_at) % 1000000)::VARCHAR, 6, '0'), '0') END)"""
+_BUCKET = "least(floor(('0x' || substr({k}, 1, 8))::BIGINT / 429496729), 9)::INT"
+SORTED_COLUMNS_SQL = "SELECT age, city, create_date, id, name, phone, remark, tel, updated_at FROM member_dw"
+HEX_BUCKET_SQL = """
+SELECT id, k AS row_key, """ + _BUCKET.format(k="k") + """ AS bucket
+FROM (SELECT id, substr(md5(id::VARCHAR), 1, 8) || '_' || id::VARCHAR AS k FROM member_dw)
+"""
+REGION_HISTOGRAM_SQL = """
+WITH b AS (SELECT """ + _BUCKET.format(k="md5(id::VARCHAR)") + """ AS bucket FROM member_dw),
+r AS (SELECT range::INT AS bucket FROM range(10))
+SELECT r.bucket, lpad(lower(printf('%x', r.bucket::BIGINT * 429496729)), 8, '0') AS lower,
+       CASE WHEN r.bucket = 9 THEN 'ffffffff'
+            ELSE lpad(lower(printf('%x', (r.bucket::BIGINT + 1) * 429496729 - 1)), 8, '0') END AS upper,
+       count(b.bucket) AS rows
+FROM r LEFT JOIN b USING (bucket) GROUP BY ALL
+"""
+_MEMBER_CELLS = """
+SELECT k AS row_key, 'info' AS family, q AS qualifier, coalesce(v, '{null}') AS value{extra} FROM (
+  SELECT {key} AS k,
+    unnest([{names}]) AS q,
+    unnest([age::VARCHAR, city, create_date, id::VARCHAR, name, phone::VARCHAR, remark, tel, """ + _UTC_TEXT + """]) AS v
+  FROM member_dw)
+"""
+_ALL_NAMES = "'age', 'city', 'create_date', 'id', 'name', 'phone', 'remark', 'tel', 'updated_at'"
+BULK_LOAD_TABLE_SQL = _MEMBER_CELLS.format(
+    null="NULL", names=_ALL_NAMES, key="substr(md5(id::VARCHAR), 1, 8) || '_' || id::VARCHAR",
+    extra=", " + _BUCKET.format(k="k") + " AS bucket")
+UNPIVOT_CELLS_SQL = ("SELECT * FROM (" + _MEMBER_CELLS.format(
+    null="\\N", names=_ALL_NAMES, key="id::VARCHAR", extra="") + ") WHERE qualifier <> 'id'")
+BUCKET_SORT_SQL = """
+SELECT row_key, qualifier, bucket, row_number() OVER (PARTITION BY bucket ORDER BY row_key, qualifier) AS position
+FROM (""" + BULK_LOAD_TABLE_SQL + ")"
+CONFORM_TO_CONFIG_SQL = """
+WITH n AS (SELECT DISTINCT config_name, upper(column_name) AS column_name FROM export_config),
+bad AS (SELECT config_name FROM export_config GROUP BY config_name, upper(column_name)
+        HAVING count(DISTINCT ordinal) > 1)
+SELECT config_name, (row_number() OVER (PARTITION BY config_name ORDER BY column_name))::INT AS position,
+       column_name, 'string' AS data_type, true AS nullable
+FROM n WHERE config_name NOT IN (SELECT config_name FROM bad)
+"""
+_FIELDS = ["ADDRESS", "BALANCE", "BIRTH_DATE", "CITY", "CUST_ID", "CUST_NAME", "EMAIL", "GENDER", "MOBILE",
+           "REMARK", "UPDATED_AT", "VIP_LEVEL"]
+PARSE_DELIMITED_SQL = "SELECT file_name, line_no, " + ", ".join(
+    f"CASE WHEN n <= 12 THEN p[{i + 1}] END AS {c}" for i, c in enumerate(_FIELDS)
+) + """, CASE WHEN n > 12 THEN 'too_many_fields' END AS reject_reason
+FROM (SELECT *, string_split(line, chr(1)) AS p, len(string_split(line, chr(1))) AS n FROM extract_lines)
+"""

@@ -107,3 +107,54 @@ def commit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.first_commits(profile_history(spark, tables_dir), 50)
+
+
+# Reference SQL (DuckDB) stating what each history read returns.
+_LATEST = """
+SELECT uid, name, addr, update_time, ts, commit_id, commit_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, uid ORDER BY commit_ts DESC, ts DESC) AS rn
+  FROM profile_history {where})
+WHERE rn = 1 AND operation <> 'delete'
+"""
+SNAPSHOT_READ_SQL = _LATEST.format(where="")
+AS_OF_READ_SQL = _LATEST.format(where="WHERE commit_ts <= TIMESTAMPTZ '2025-03-15 00:00:00+00'")
+INCREMENTAL_READ_SQL = _LATEST.format(where="WHERE commit_ts > TIMESTAMPTZ '2025-03-20 00:00:00+00'")
+KEYED_UPSERT_SQL = """
+WITH b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_no, name, uid ORDER BY ts DESC, row_no DESC) AS rn
+    FROM profile_updates WHERE op = 'upsert')
+  WHERE rn = 1),
+all_rows AS (
+  SELECT uid, name, addr, update_time, ts, commit_ts, operation FROM profile_history
+  UNION ALL SELECT uid, name, addr, update_time, ts, batch_ts, 'upsert' FROM b)
+SELECT uid, name, addr, update_time, ts, commit_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, uid ORDER BY commit_ts DESC, ts DESC) AS rn FROM all_rows)
+WHERE rn = 1 AND operation <> 'delete'
+"""
+KEYED_DELETE_SQL = """
+SELECT * FROM (""" + SNAPSHOT_READ_SQL + """) s
+WHERE NOT EXISTS (SELECT 1 FROM profile_updates u WHERE u.op = 'delete' AND u.name = s.name AND u.uid = s.uid)
+"""
+APPENDS_BETWEEN_SQL = """
+SELECT batch_no, row_no, uid, name, addr, update_time, ts FROM profile_updates
+WHERE batch_no IN (SELECT DISTINCT batch_no FROM profile_updates ORDER BY batch_no LIMIT 3)
+"""
+COMMIT_SUMMARY_SQL = """
+SELECT commit_id, commit_ts, lag(commit_id) OVER (ORDER BY commit_ts, commit_id) AS parent_id, operation,
+       true AS is_current_ancestor, MAP {'spark.app.id': app_id, 'records': records::VARCHAR} AS summary
+FROM (SELECT commit_id, min(commit_ts) AS commit_ts, min(operation) AS operation, min(app_id) AS app_id,
+             count(*) AS records FROM profile_history GROUP BY commit_id)
+"""
+COMMIT_AUDIT_SQL = """
+SELECT (row_number() OVER (ORDER BY commit_ts, commit_id))::INT AS position, commit_ts AS made_current_at,
+       operation, commit_id, true AS is_current_ancestor, app_id
+FROM (SELECT commit_id, min(commit_ts) AS commit_ts, min(operation) AS operation, min(app_id) AS app_id
+      FROM profile_history GROUP BY commit_id)
+"""
+FIRST_COMMITS_SQL = """
+SELECT (row_number() OVER (ORDER BY t))::INT AS position, t AS commit_time FROM (
+  SELECT DISTINCT strftime(commit_ts AT TIME ZONE 'UTC', '%Y%m%d%H%M%S')
+         || lpad(((epoch_us(commit_ts) // 1000) % 1000)::VARCHAR, 3, '0') AS t
+  FROM profile_history ORDER BY t LIMIT 50)
+"""

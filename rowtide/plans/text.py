@@ -24,3 +24,21 @@ def keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retry, ignore or fail for every failed index write (bulk_failures)."""
     return classify_failures(read_table(spark, tables_dir, "bulk_failures"))
+
+
+# Reference SQL (DuckDB) for the token and failure jobs.
+TOKENIZE_SQL = """
+SELECT file_name, line_no, (generate_subscripts(toks, 1) - 1)::INT AS token_index, unnest(toks) AS token
+FROM (SELECT file_name, line_no, list_filter(string_split(value, ' '), lambda x: x <> '') AS toks FROM corpus_lines)
+"""
+KEYWORD_FILTER_SQL = "SELECT * FROM (" + TOKENIZE_SQL + ") WHERE token IN (" + ", ".join(
+    "'" + k + "'" for k in text.TECH_KEYWORDS) + ")"
+FAILURE_DISPOSITIONS_SQL = """
+SELECT action_id,
+  CASE WHEN len(list_filter(causes, lambda c: suffix(split_part(c, ': ', 1), 'EsRejectedExecutionException'))) > 0
+         THEN 'retry'
+       WHEN len(list_filter(causes, lambda c: suffix(split_part(c, ': ', 1), 'SocketTimeoutException'))) > 0
+         THEN 'ignore'
+       ELSE 'fail' END AS disposition
+FROM bulk_failures
+"""

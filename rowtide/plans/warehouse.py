@@ -141,3 +141,46 @@ def orc_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables.orc_partitioned_write(df, path, [PARTITION])
     back = spark.read.schema(df.schema).option("basePath", path).orc(path)
     return back.select(*MEMBER_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each job returns; the tests compare the jobs with it.
+REPLACE_BY_KEY_SQL = """
+SELECT * FROM member_dw
+WHERE id IS NULL OR id NOT IN (SELECT id FROM member_delta WHERE id IS NOT NULL)
+UNION ALL SELECT * FROM member_delta
+"""
+FIRST_PER_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY name ASC NULLS FIRST, updated_at DESC,
+    age ASC NULLS FIRST, phone ASC NULLS FIRST, tel ASC NULLS FIRST, city ASC NULLS FIRST,
+    remark ASC NULLS FIRST, create_date ASC NULLS FIRST) AS rn
+  FROM member_delta)
+WHERE rn = 1
+"""
+TOUCHED_PARTITION_SCAN_SQL = """
+SELECT * FROM member_dw WHERE create_date IN (SELECT create_date FROM member_delta)
+"""
+DISTINCT_PARTITIONS_SQL = "SELECT DISTINCT create_date FROM member_delta"
+INNER_JOIN_SQL = """
+SELECT b.id, b.name AS dw_name, b.create_date AS dw_create_date, d.name AS delta_name,
+       d.create_date AS delta_create_date, d.updated_at AS delta_updated_at
+FROM member_dw b JOIN member_delta d ON b.id = d.id
+"""
+LEFT_JOIN_SQL = """
+SELECT b.id, b.name, b.create_date, d.updated_at AS delta_updated_at, d.create_date AS delta_create_date
+FROM (SELECT * FROM member_dw WHERE create_date = '2024-11-11') b LEFT JOIN member_delta d ON b.id = d.id
+"""
+UNION_ALL_SQL = """
+SELECT id, name, create_date FROM member_dw UNION ALL SELECT id, name, create_date FROM member_delta
+"""
+EXCEPT_DISTINCT_SQL = "SELECT id, city FROM member_dw EXCEPT SELECT id, city FROM member_delta"
+PREDICATE_FILTER_SQL = """
+SELECT * FROM member_dw
+WHERE (age < 30 AND city IN ('上海', '北京', 'Nanjing')) OR create_date > '2025-01-31' OR name = 'Name'
+"""
+DAY_STRING_SQL = """
+SELECT id, strftime(updated_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS day FROM member_dw
+"""
+MEMBERS_PLUS_DELTA_SQL = "SELECT * FROM member_dw UNION ALL SELECT * FROM member_delta"
+MEMBERS_SQL = "SELECT * FROM member_dw"

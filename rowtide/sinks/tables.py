@@ -64,8 +64,15 @@ def csv_export(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").options(**CSV_EXACT).csv(path)
 
 
+# On reading, only an unquoted empty field may become null; a quoted empty
+# field ("") stays empty text.  The reader's null marker is therefore set to
+# a control character that never stands alone in a field.
+CSV_EXACT_NULL_ON_READ = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_EXACT).csv(path)
+    """Read a file written by :func:`csv_export` back with the same schema."""
+    return spark.read.schema(schema).options(**CSV_EXACT).option("nullValue", CSV_EXACT_NULL_ON_READ).csv(path)
 
 
 # Options of a delta file in the warehouse's CSV dialect: header line,
