@@ -43,7 +43,7 @@ def value_text(col: Column, data_type: str) -> Column:
     if t == "string":
         return col
     if t.startswith("decimal"):
-        return F.try_cast(col, "string")
+        return col.try_cast("string")
     if t == "timestamp":
         return utc_timestamp_text(col)
     return col.cast("string")
