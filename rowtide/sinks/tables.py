@@ -232,9 +232,13 @@ def partition_merge(
     """
     columns = spark.table(table).columns
     touched = partition_values(delta, partition_col)
-    if not touched:
+    if touched == []:
         return
-    base = spark.table(table).where(F.col(partition_col).isin(touched))
+    if touched is None:
+        touched_df = delta.select(partition_col).distinct()
+        base = spark.table(table).join(touched_df, partition_col, "left_semi")
+    else:
+        base = spark.table(table).where(F.col(partition_col).isin(touched))
     candidates = base.select(*columns, F.lit(1).alias(DELTA_FIRST)).unionByName(
         delta.select(*columns, F.lit(0).alias(DELTA_FIRST))
     )
@@ -245,8 +249,10 @@ def partition_merge(
     merged = keyed.unionByName(candidates.where(key_null)).select(*columns)
     rows = staged(merged)
     overwrite_partitions(rows, table)
-    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    drop_partitions(spark, table, partition_col, [v for v in touched if v not in present])
+    # Touched partitions left without rows are dropped; the list of such
+    # partitions is part of the catalog's partition list, not of the rows.
+    emptied = delta.select(partition_col).distinct().subtract(rows.select(partition_col).distinct())
+    drop_partitions(spark, table, partition_col, [r[0] for r in emptied.collect()])
 
 
 def partition_merge_from_path(spark: SparkSession, table: str, delta_path: str, keys: Sequence[str],
