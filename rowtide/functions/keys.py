@@ -49,6 +49,19 @@ def image_key(image: Column, fields: Sequence[str]) -> Column:
     return joined_key([F.try_element_at(image, F.lit(f)) for f in fields])
 
 
+def json_key(json_text: Column, fields: Sequence[str]) -> Column:
+    """Composite key text from top-level fields of a JSON object's text.
+
+    Numbers are quoted before parsing, so a key part keeps the digits exactly
+    as written (``1.10`` stays ``1.10``).  A missing or JSON-null field gives
+    a null key.
+    """
+    from rowtide.functions.json_text import quote_numbers
+
+    fields_map = F.from_json(quote_numbers(json_text), "map<string,string>")
+    return image_key(fields_map, fields)
+
+
 def null_key_standin() -> Column:
     """'NULL' followed by 40 random digits, different for every row.
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import row_to_json as row_json
 from rowtide.functions.keys import hex_bucket as key_range, salted_row_key, surrogate_row_key as random_key
-from rowtide.functions.keys import typed_key
+from rowtide.functions.keys import json_key, typed_key
 from rowtide.functions.values import NULL_MARKER
 from rowtide.operators import bulkload as bl
 from rowtide.operators.cells import DEFAULT_FAMILY, fold_cells
 from rowtide.plans import cdc
 from rowtide.session import new_work_path, read_table
+from rowtide.sources.catalog import catalog_scan as scan_table
 
 CUSTOMER_CONFIG = "crm_customer"
 CUSTOMER_ID = ["CUST_ID"]
@@ -32,6 +33,9 @@ MEMBER_BUCKETS = 10
 TABLE_NULL_MARKER = "NULL"
 MEMBER_JSON_FIELDS = ["id", "name", "age", "phone", "tel", "city"]
 MEMBER_TOPIC = "crm.member"
+# Fields that key a member message (top-level fields of its JSON).
+MEMBER_MESSAGE_KEY = ["id", "create_date"]
+MEMBER_VIEW = "member_dw"
 
 
 def extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,3 +285,32 @@ PARSE_DELIMITED_SQL = "SELECT file_name, line_no, " + ", ".join(
 ) + """, CASE WHEN n > 12 THEN 'too_many_fields' END AS reject_reason
 FROM (SELECT *, string_split(line, chr(1)) AS p, len(string_split(line, chr(1))) AS n FROM extract_lines)
 """
+
+
+def catalog_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """member_dw read through the session catalog by name, with its columns in name order.
+
+    This is the source step of a table bulk load: the table is named, not
+    located, and the column list is pushed into the scan.
+    """
+    member_dw(spark, tables_dir).createOrReplaceTempView(MEMBER_VIEW)
+    columns = sorted(spark.table(MEMBER_VIEW).columns)
+    return scan_table(spark, MEMBER_VIEW, columns)
+
+
+def json_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, key_text): each member row encoded whole as JSON, then keyed from that text.
+
+    The key is read back from the JSON's top-level id and create_date, the
+    way a message producer keys a record it only has as text.
+    """
+    df = member_dw(spark, tables_dir)
+    encoded = df.select("id", row_json(df.columns).alias("json"))
+    return encoded.select("id", json_key(F.col("json"), MEMBER_MESSAGE_KEY).alias("key_text"))
+
+
+CATALOG_SCAN_SQL = "SELECT age, city, create_date, id, name, phone, remark, tel, updated_at FROM member_dw"
+
+JSON_RECORD_KEYS_SQL = """
+SELECT id, CAST(id AS VARCHAR) || '_' || create_date AS key_text FROM member_dw
+"""
