@@ -26,8 +26,8 @@ from rowtide.operators.envelope import (
     decode_changes,
     distinct_records,
 )
-from rowtide.session import table_path
-from rowtide.sources.changes import from_timestamp, read_records, start_offsets
+from rowtide.session import spread, table_path
+from rowtide.sources.changes import RECORD_ID, from_timestamp, read_records, start_offsets
 
 CUSTOMER_TOPIC = "ogg.crm.customer"
 POLICY_TOPIC = "ogg.crm.policy"
@@ -39,7 +39,13 @@ REPLICATION_START_MS = 1741996800000
 
 
 def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_records(spark, table_path(tables_dir, "change_log"))
+    """The stored change records, spread by record id over all cores when the scan is narrow.
+
+    Decoding is the CPU-heavy step (text repair, number quoting, JSON), so it
+    should run in parallel; removing replays on the record id then reuses the
+    same partitioning.
+    """
+    return spread(read_records(spark, table_path(tables_dir, "change_log")), *RECORD_ID)
 
 
 def decoded_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:

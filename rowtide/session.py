@@ -54,6 +54,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-spread ``df`` on ``cols`` when its scan has fewer partitions than cores.
+
+    Parquet splits no finer than a row group, so a small or single-group
+    table scans in one task and any per-row parsing after it uses one core.
+    A table of many files already yields enough partitions and is returned
+    unchanged, so on a cluster the extra exchange appears only for small
+    inputs.  The partition count is explicit, so adaptive execution keeps it,
+    and a later aggregation on the same columns reuses the partitioning.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *cols)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 

@@ -41,13 +41,30 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def by_partition(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes one small file into each partition it
+    holds.  The rebalance hint clusters rows on the partition columns, and
+    adaptive execution splits a partition that holds a large share of the
+    rows into several tasks (and merges small ones), so a hot partition
+    value does not end up in a single task.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The partition columns of a catalog table, in table order."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def partitioned_append(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
     """Append rows to a partitioned catalog table, creating it on first use.
 
     Columns are matched by name and partitions are taken from the rows.
     """
-    writer = df.write.format("parquet").mode("append").partitionBy(*partition_cols)
-    writer.saveAsTable(table)
+    writer = by_partition(df, partition_cols).write.format("parquet").mode("append")
+    writer.partitionBy(*partition_cols).saveAsTable(table)
 
 
 def insert_by_position(df: DataFrame, table: str, overwrite: bool = False) -> None:
@@ -108,7 +125,7 @@ def parquet_schema_scan(spark: SparkSession, path: str, schema: T.StructType) ->
 
 def orc_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace a folder's content with ORC files, one subfolder per partition value."""
-    df.write.mode("overwrite").partitionBy(*partition_cols).orc(path)
+    by_partition(df, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).orc(path)
 
 
 @contextmanager
@@ -132,7 +149,7 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     alone.  Columns go in the table's order, since the insert is positional.
     """
     spark = df.sparkSession
-    ordered = df.select(*spark.table(table).columns)
+    ordered = by_partition(df.select(*spark.table(table).columns), partition_columns(spark, table))
     with session_setting(spark, PARTITION_OVERWRITE_MODE, "dynamic"):
         ordered.write.insertInto(table, overwrite=True)
 
@@ -183,7 +200,8 @@ def replace_table(spark: SparkSession, table: str, rows: DataFrame, partition_co
     if table_exists(spark, staging):
         raise RuntimeError(f"staging table {staging} already exists; an earlier replace did not finish")
     columns = spark.table(table).columns
-    rows.select(*columns).write.format("parquet").partitionBy(*partition_cols).saveAsTable(staging)
+    by_partition(rows.select(*columns), partition_cols).write.format("parquet") \
+        .partitionBy(*partition_cols).saveAsTable(staging)
     with session_setting(spark, PARTITION_OVERWRITE_MODE, "static"):
         spark.table(staging).select(*columns).write.insertInto(table, overwrite=True)
     spark.sql(f"DROP TABLE {staging}")
