@@ -70,12 +70,17 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(n, *cols)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
-
-    Used where a result holds random values (UUIDs, random key suffixes) that
-    two consumers must see identically, or where a recomputation after an
-    executor loss must not change what was already written.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage: later readers see exactly the rows that were
+    written, even after an executor loss.  Used where a result holds random
+    values (UUIDs, random key suffixes) that two consumers must see
+    identically, where a job overwrites the table it read, or where one
+    result feeds several writes.  Unlike an eager ``checkpoint()``, which
+    runs its input once to count it and again to save it, this computes the
+    input once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
