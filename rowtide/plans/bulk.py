@@ -235,7 +235,7 @@ def initial_load_then_replicate(spark: SparkSession, tables_dir: str) -> DataFra
     return folded.select("row_key", "family", "qualifier", "value", "source")
 
 
-# Reference SQL (DuckDB) for the key, range and cell jobs over member_dw.
+# Expected-result SQL (DuckDB) for the key, range and cell jobs over member_dw.
 _UTC_TEXT = """(strftime(updated_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') ||
   CASE WHEN epoch_us(updated_at) % 1000000 = 0 THEN ''
        ELSE '.' || rtrim(lpad((epoch_us(updated_at) % 1000000)::VARCHAR, 6, '0'), '0') END)"""

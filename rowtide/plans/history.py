@@ -109,7 +109,7 @@ def first_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.first_commits(profile_history(spark, tables_dir), 50)
 
 
-# Reference SQL (DuckDB) stating what each history read returns.
+# Expected-result SQL (DuckDB) stating what each history read returns.
 _LATEST = """
 SELECT uid, name, addr, update_time, ts, commit_id, commit_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY name, uid ORDER BY commit_ts DESC, ts DESC) AS rn

@@ -26,7 +26,7 @@ def failure_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_failures(read_table(spark, tables_dir, "bulk_failures"))
 
 
-# Reference SQL (DuckDB) for the token and failure jobs.
+# Expected-result SQL (DuckDB) for the token and failure jobs.
 TOKENIZE_SQL = """
 SELECT file_name, line_no, (generate_subscripts(toks, 1) - 1)::INT AS token_index, unnest(toks) AS token
 FROM (SELECT file_name, line_no, list_filter(string_split(value, ' '), lambda x: x <> '') AS toks FROM corpus_lines)

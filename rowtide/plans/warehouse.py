@@ -143,7 +143,7 @@ def orc_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(*MEMBER_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating
 # what each job returns; the tests compare the jobs with it.
 REPLACE_BY_KEY_SQL = """
 SELECT * FROM member_dw
