@@ -124,6 +124,12 @@ def load_table(
     bl.write_sorted_ranges(cells, target, mode="append")
 
 
+def load_catalog_table(spark: SparkSession, table: str, id_columns: Sequence[str] | None, target: str,
+                       buckets: int = MEMBER_BUCKETS, **options) -> None:
+    """Job entry point: append every cell of catalog table ``table`` to ``target``."""
+    load_table(scan_table(spark, table), id_columns, target, buckets, **options)
+
+
 def bulk_load_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every export line under id CUST_ID into a new target and read the cells back."""
     target = new_work_path(spark, "bulk-file")
