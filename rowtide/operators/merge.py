@@ -66,6 +66,16 @@ def replace_by_key(base: DataFrame, delta: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(delta.select(*base.columns))
 
 
+def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of ``a`` that do not occur in ``b`` (nulls compare equal).
+
+    Both sides are made distinct before the anti join; a distinct is an
+    aggregation combined map-side, so many copies of one row on either side
+    shrink to one per task before the shuffle instead of meeting in one task.
+    """
+    return a.subtract(b.distinct())
+
+
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],

@@ -14,6 +14,7 @@ from rowtide.functions.values import random_day
 from rowtide.operators.merge import (
     descending,
     distinct_partitions as distinct_partition_values,
+    except_distinct as rows_not_in,
     first_per_key as first_row_per_key,
     replace_by_key as replace_rows_by_key,
     touched_partitions,
@@ -95,7 +96,7 @@ def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def except_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [KEY, "city"]
-    return member_dw(spark, tables_dir).select(*cols).subtract(member_delta(spark, tables_dir).select(*cols))
+    return rows_not_in(member_dw(spark, tables_dir).select(*cols), member_delta(spark, tables_dir).select(*cols))
 
 
 def predicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
