@@ -94,3 +94,28 @@ def test_bulk_files_are_bounded_and_ordered(spark, folder):
     for r in rows:
         counts[r["id"]] = counts.get(r["id"], 0) + 1
     assert all(len(files_of_id[i]) == 1 for i, n in counts.items() if n <= 1000)
+
+
+def test_compaction_supersedes_batches_and_is_idempotent(spark):
+    from pyspark.sql import functions as F
+
+    from rowtide.operators.cells import cell_mutations, fold_cells
+    from rowtide.operators.envelope import accepted_changes, decode_changes
+    from rowtide.session import new_work_path
+    from rowtide.streaming import replication as rep
+
+    folder = tables_dir("sf0.01")
+    raw = cdc.change_log(spark, folder).where(F.col("topic") == F.lit(TOPIC))
+    changes = accepted_changes(decode_changes(raw, cdc.KEY_FIELDS))
+    batched = changes.withColumn("batch_id", F.pmod(F.col("offset"), F.lit(6)).cast("int"))
+    target = new_work_path(spark, "compaction-test")
+    cells = fold_cells(cell_mutations(batched, keep=["batch_id"]), by=["batch_id"])
+    cells.where(F.col("batch_id") < 4).write.partitionBy("batch_id").parquet(f"{target}/{rep.CELLS}")
+    whole = {tuple(r) for r in cdc.wide_row_state(spark, folder).collect()}
+    first = {tuple(r) for r in rep.compact(spark, target).collect()}
+    assert {tuple(r) for r in rep.compact(spark, target).collect()} == first
+    cells.where(F.col("batch_id") >= 4).write.mode("append").partitionBy("batch_id").parquet(f"{target}/{rep.CELLS}")
+    assert {tuple(r) for r in rep.read_wide_rows(spark, target).collect()} == whole
+    assert {tuple(r) for r in rep.compact(spark, target).collect()} == whole
+    assert {tuple(r) for r in rep.read_wide_rows(spark, target).collect()} == whole
+    assert rep._committed_generation(spark, target) == 5
