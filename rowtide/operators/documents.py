@@ -78,27 +78,61 @@ def action_op(action: str = "action", body: str = "body"):
     )
 
 
-def document_state(actions: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The documents the actions leave behind, soft-deleted ones included.
+def _members(fields: Sequence[str]) -> list[str]:
+    return [DELETE_FLAG, *_check_fields(fields)]
 
-    Columns: index, id, the flag, one column per listed field, and seq (the
-    position of the last applied action).  Replays and order do not matter.
+
+def document_partials(actions: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per id, a summary of its actions that merges with other summaries.
+
+    ``_exists`` tells whether an ``index`` was seen, ``_m<i>`` is the
+    (seq, value) of the latest action setting member i (the flag, then the
+    listed fields), and ``seq`` the latest position.  Summaries of disjoint
+    or overlapping action sets merge by the same maxima
+    (:func:`merge_document_partials`), which is what compaction relies on.
     """
-    fields = _check_fields(fields)
     body = F.col("body")
 
-    def latest(member: str):
+    def setter(member: str):
         present = F.map_contains_key(body, F.lit(member))
-        return F.max_by(F.try_element_at(body, F.lit(member)), F.when(present, F.col("seq")))
+        return F.when(present, F.struct(F.col("seq").alias("seq"),
+                                         F.try_element_at(body, F.lit(member)).alias("value")))
 
-    folded = actions.groupBy("id").agg(
+    return actions.groupBy("id").agg(
         F.max(F.col("action") == F.lit(INDEX)).alias("_exists"),
         F.first("index", ignorenulls=True).alias("index"),
-        latest(DELETE_FLAG).alias(DELETE_FLAG),
-        *[latest(f).alias(f) for f in fields],
+        *[F.max(setter(m)).alias(f"_m{i}") for i, m in enumerate(_members(fields))],
+        F.max("seq").alias("seq"),
+    )
+
+
+def merge_document_partials(partials: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Merge summaries of the same ids (from several batches or generations)."""
+    return partials.groupBy("id").agg(
+        F.max("_exists").alias("_exists"),
+        F.first("index", ignorenulls=True).alias("index"),
+        *[F.max(f"_m{i}").alias(f"_m{i}") for i in range(len(_members(fields)))],
         F.max("seq").alias("seq"),
     )
-    return folded.where(F.col("_exists")).select("index", "id", DELETE_FLAG, *fields, "seq")
+
+
+def documents_from_partials(partials: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The documents that exist: index, id, the flag, the listed fields and seq."""
+    members = _members(fields)
+    return partials.where(F.col("_exists")).select(
+        "index", "id", *[F.col(f"_m{i}.value").alias(m) for i, m in enumerate(members)], "seq"
+    )
+
+
+def document_state(actions: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The documents the actions leave behind, soft-deleted ones included.
+
+    Columns: index, id, the flag, one column per listed field, and seq (the
+    position of the last applied action).  Each member is the value of the
+    latest action that sets it: one aggregation per id, combined map-side.
+    Replays and order do not matter.
+    """
+    return documents_from_partials(document_partials(actions, fields), fields)
 
 
 def document_orphans(actions: DataFrame) -> DataFrame:

@@ -119,3 +119,30 @@ def test_compaction_supersedes_batches_and_is_idempotent(spark):
     assert {tuple(r) for r in rep.compact(spark, target).collect()} == whole
     assert {tuple(r) for r in rep.read_wide_rows(spark, target).collect()} == whole
     assert rep._committed_generation(spark, target) == 5
+
+
+def test_document_compaction_equals_batch_state(spark):
+    from rowtide.session import new_work_path
+    from rowtide.sinks.bulk_files import write_bulk_files
+    from rowtide.streaming import replication as rep
+
+    folder = tables_dir("sf0.01")
+    actions = cdc.actions(spark, folder).cache()
+    root = new_work_path(spark, "documents-compaction-test")
+    from pyspark.sql import functions as F
+
+    batch = F.pmod(F.xxhash64("id", "seq"), F.lit(5))
+    for b in range(3):
+        write_bulk_files(actions.where(batch == F.lit(b)), f"{root}/{rep.BULK}", batch_id=b)
+    fields = cdc.CUSTOMER_DOC_FIELDS
+    expected = {tuple(r) for r in cdc.documents(spark, folder).collect()}
+    first = {tuple(r) for r in rep.compact_documents(spark, root, fields).collect()}
+    assert rep._committed_generation(spark, root) == 2
+    for b in range(3, 5):
+        write_bulk_files(actions.where(batch == F.lit(b)), f"{root}/{rep.BULK}", batch_id=b)
+    assert {tuple(r) for r in rep.read_documents(spark, root, fields).collect()} == expected
+    assert {tuple(r) for r in rep.compact_documents(spark, root, fields).collect()} == expected
+    assert {tuple(r) for r in rep.compact_documents(spark, root, fields).collect()} == expected
+    assert rep._committed_generation(spark, root) == 4
+    assert first != expected
+    actions.unpersist()
