@@ -36,6 +36,21 @@ def test_document_stream_equals_batch(spark, folder):
     assert got == {tuple(r) for r in cdc.documents(spark, folder).collect()}
 
 
+def test_document_stream_orphans_equal_batch(spark, folder):
+    from rowtide.session import new_work_path
+    from rowtide.streaming import replication as rep
+
+    root = new_work_path(spark, "orphans-test")
+    sink = rep.DocumentSink(folder=f"{root}/index", index=cdc.CUSTOMER_INDEX, fields=cdc.CUSTOMER_DOC_FIELDS)
+    source = rep.Source(folder=folder, topic=TOPIC, file_glob="change_log.parquet", max_files_per_trigger=1)
+    query = rep.replicate(spark, source, cdc.KEY_FIELDS, f"{root}/checkpoint", documents=sink, available_now=True)
+    query.awaitTermination()
+    expected = {tuple(r) for r in cdc.orphans(spark, folder).collect()}
+    assert {tuple(r) for r in rep.read_orphans(spark, sink.folder).collect()} == expected
+    rep.compact_documents(spark, sink.folder, cdc.CUSTOMER_DOC_FIELDS)
+    assert {tuple(r) for r in rep.read_orphans(spark, sink.folder).collect()} == expected
+
+
 def test_replication_from_timestamp_matches_model(spark, folder):
     start = dt.datetime.fromtimestamp(cdc.REPLICATION_START_MS / 1000, dt.timezone.utc)
     recs = [r for r in records(folder) if r["topic"] == TOPIC]
@@ -145,4 +160,5 @@ def test_document_compaction_equals_batch_state(spark):
     assert {tuple(r) for r in rep.compact_documents(spark, root, fields).collect()} == expected
     assert rep._committed_generation(spark, root) == 4
     assert first != expected
+    assert {tuple(r) for r in rep.read_documents(spark, root, fields).collect()} == expected
     actions.unpersist()
