@@ -19,7 +19,7 @@ from rowtide.functions.keys import image_key
 from rowtide.sources.changes import RECORD_ID
 
 ENVELOPE_SCHEMA = (
-    "op_type string, pos string, before map<string,string>, after map<string,string>, "
+    "op_type string, pos string, op_ts string, before map<string,string>, after map<string,string>, "
     "_corrupt_record string"
 )
 OPERATIONS = ("I", "U", "D")
@@ -61,7 +61,8 @@ def _key_text(image: Column, key_fields: Mapping[str, Sequence[str]]) -> Column:
 
 
 def decode_changes(
-    raw: DataFrame, key_fields: Mapping[str, Sequence[str]], keep_value: bool = False
+    raw: DataFrame, key_fields: Mapping[str, Sequence[str]], keep_value: bool = False,
+    keep_commit_time: bool = False,
 ) -> DataFrame:
     """Decode raw records into (op, pos, image, key_text) and a reject reason.
 
@@ -73,7 +74,8 @@ def decode_changes(
     a key field of its topic, or holds null there).  Rejected rows keep only
     their transport fields.  One output row per input row: replays are not
     removed here (see :func:`distinct_records`).  ``keep_value`` carries the
-    original bytes along for the quarantine.
+    original bytes along for the quarantine; ``keep_commit_time`` adds the
+    envelope's source commit time ``op_ts`` as text.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
     env = F.from_json(quote_numbers(text), ENVELOPE_SCHEMA,
@@ -101,15 +103,16 @@ def decode_changes(
         .when(op.isNull() | ~op.isin(*OPERATIONS), F.lit(UNKNOWN_OP))
         .when(key_text.isNull(), F.lit(MISSING_KEY))
     )
+    decoded = ["op", "pos", "image", "key_text", *(["op_ts"] if keep_commit_time else [])]
     staged = parsed.select(
         "topic", "partition", "offset", "timestamp", *carried,
         op.alias("op"), F.col("_env.pos").alias("pos"), image.alias("image"),
-        key_text.alias("key_text"), reason.alias("reject_reason"),
+        key_text.alias("key_text"), F.col("_env.op_ts").alias("op_ts"), reason.alias("reject_reason"),
     )
     ok = F.col("reject_reason").isNull()
     return staged.select(
         "topic", "partition", "offset", "timestamp", *carried,
-        *[F.when(ok, F.col(c)).alias(c) for c in ("op", "pos", "image", "key_text")],
+        *[F.when(ok, F.col(c)).alias(c) for c in decoded],
         "reject_reason",
     )
 

@@ -26,6 +26,7 @@ from rowtide.operators.envelope import (
     decode_changes,
     distinct_records,
 )
+from rowtide.operators.lag import replication_lag as lag_report
 from rowtide.session import spread, table_path
 from rowtide.sources.changes import RECORD_ID, from_timestamp, read_records, start_offsets
 
@@ -143,3 +144,12 @@ def start_from_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer records from each partition's first offset stamped at or after the start."""
     raw = change_log(spark, tables_dir).where(F.col("topic") == F.lit(CUSTOMER_TOPIC))
     return from_timestamp(raw, start_offsets(raw, REPLICATION_START_MS))
+
+
+def replication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag of record stamps behind source commit times, per topic partition and hour.
+
+    Over every distinct accepted change of both topics.
+    """
+    decoded = decode_changes(distinct_records(change_log(spark, tables_dir)), KEY_FIELDS, keep_commit_time=True)
+    return lag_report(accepted_changes(decoded))
