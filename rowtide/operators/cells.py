@@ -82,6 +82,15 @@ def fold_cells(cells: DataFrame, extra: list[str] | None = None, by: list[str] |
     return folded.select(*by, *CELL_KEY, "_w.value", *[f"_w.{c}" for c in extra], "seq")
 
 
+def state_at_position(changes: DataFrame, position: str, family: str = DEFAULT_FAMILY) -> DataFrame:
+    """Current cells as they stood once every change up to log position ``position`` was applied.
+
+    Positions compare as text; the filter sits before the expansion into
+    cells, so later changes are never expanded.
+    """
+    return fold_cells(cell_mutations(changes.where(F.col("pos") <= F.lit(position)), family))
+
+
 def wide_row_view(state: DataFrame) -> DataFrame:
     """One row per row key: its cells as a map, their count, the flag and liveness.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.keys import salted_row_key
 from rowtide.functions.values import blank_to_sentinel
-from rowtide.operators.cells import cell_mutations, fold_cells, wide_row_view
+from rowtide.operators.cells import cell_mutations, fold_cells, state_at_position, wide_row_view
 from rowtide.operators.documents import (
     document_actions,
     document_orphans,
@@ -37,6 +37,9 @@ CUSTOMER_INDEX = "crm_customer"
 CUSTOMER_DOC_FIELDS = ["CUST_NAME", "MOBILE", "CITY", "VIP_LEVEL", "BALANCE"]
 # 2025-03-15T00:00:00Z, the start point of the timestamp-started replication.
 REPLICATION_START_MS = 1741996800000
+# A log position at the same instant: positions are 20 digits, the commit
+# time in epoch microseconds followed by two more digits, compared as text.
+RECOVERY_POSITION = "00174199680000000000"
 
 
 def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,6 +89,12 @@ def topic_state(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     return fold_cells(cell_mutations(accepted_changes(decode_changes(raw, KEY_FIELDS))))
 
 
+def wide_row_state_at_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer wide-row table as of a log position, for point-in-time checks and recovery."""
+    raw = change_log(spark, tables_dir).where(F.col("topic") == F.lit(CUSTOMER_TOPIC))
+    return state_at_position(accepted_changes(decode_changes(raw, KEY_FIELDS)), RECOVERY_POSITION)
+
+
 def wide_row_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current customer wide-row table: latest value of every cell."""
     return topic_state(spark, tables_dir, CUSTOMER_TOPIC)
