@@ -162,3 +162,61 @@ def test_document_compaction_equals_batch_state(spark):
     assert first != expected
     assert {tuple(r) for r in rep.read_documents(spark, root, fields).collect()} == expected
     actions.unpersist()
+
+
+def _split_log(spark, folder, parts):
+    from pyspark.sql import functions as F
+
+    from rowtide.session import new_work_path
+
+    src = new_work_path(spark, "split-log")
+    raw = spark.read.parquet(os.path.join(folder, "change_log.parquet"))
+    for k in range(parts):
+        raw.where(F.pmod(F.col("offset"), F.lit(parts)) == F.lit(k)).coalesce(1).write.mode("append").parquet(src)
+    return src
+
+
+def test_dual_sink_batch_stopped_between_writes_completes_on_restart(spark):
+    from rowtide.session import new_work_path
+    from rowtide.streaming import replication as rep
+
+    folder = tables_dir("sf0.01")
+    src = _split_log(spark, folder, 3)
+    root = new_work_path(spark, "dual-restart")
+    cells = rep.WideRowSink(target=f"{root}/table")
+    docs = rep.DocumentSink(folder=f"{root}/index", index=cdc.CUSTOMER_INDEX, fields=cdc.CUSTOMER_DOC_FIELDS)
+    source = rep.Source(folder=src, topic=TOPIC, max_files_per_trigger=1)
+
+    def stop_in_second_batch(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped after the cells of batch 1")
+
+    def run(hook=None):
+        rep.replicate(spark, source, cdc.KEY_FIELDS, f"{root}/checkpoint", cells=cells, documents=docs,
+                      available_now=True, after_cells=hook).awaitTermination()
+
+    with pytest.raises(Exception, match="batch 1"):
+        run(stop_in_second_batch)
+    run()
+    assert {tuple(r) for r in rep.read_wide_rows(spark, cells.target).collect()} == \
+        {tuple(r) for r in cdc.wide_row_state(spark, folder).collect()}
+    fields = cdc.CUSTOMER_DOC_FIELDS
+    assert {tuple(r) for r in rep.read_documents(spark, docs.folder, fields).collect()} == \
+        {tuple(r) for r in cdc.documents(spark, folder).collect()}
+    assert {tuple(r) for r in rep.read_orphans(spark, docs.folder).collect()} == \
+        {tuple(r) for r in cdc.orphans(spark, folder).collect()}
+
+
+def test_strict_mode_stops_on_the_first_reject(spark):
+    from rowtide.session import new_work_path
+    from rowtide.streaming import replication as rep
+
+    folder = tables_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    root = new_work_path(spark, "strict")
+    source = rep.Source(folder=folder, topic=TOPIC, file_glob="change_log.parquet")
+    query = rep.replicate(spark, source, cdc.KEY_FIELDS, f"{root}/checkpoint",
+                          cells=rep.WideRowSink(target=f"{root}/table"), strict=True, available_now=True)
+    with pytest.raises(Exception, match="rejected"):
+        query.awaitTermination()
