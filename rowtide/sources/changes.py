@@ -55,6 +55,35 @@ def read_record_stream(
     return stream
 
 
+def kafka_record_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    start_ms: int | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a Kafka topic as an unbounded stream of raw records (needs the Kafka connector).
+
+    With ``start_ms`` every partition starts at its first record stamped at
+    or after that time (later records with older stamps are kept), the
+    broker-side form of :func:`start_offsets`; otherwise at the earliest
+    offset.  Extra ``options`` (security settings, ``maxOffsetsPerTrigger``)
+    pass through to the source.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+    )
+    if start_ms is not None:
+        reader = reader.option("startingTimestamp", str(start_ms))
+    else:
+        reader = reader.option("startingOffsets", "earliest")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().select(*RAW_COLUMNS)
+
+
 def start_offsets(records: DataFrame, start_ms: int) -> DataFrame:
     """Per (topic, partition): the smallest offset stamped at or after ``start_ms``.
 

@@ -184,3 +184,12 @@ def test_initial_load_then_replicate_matches_model(spark, folder):
 def test_date_window_constants():
     start = dt.datetime.fromtimestamp(warehouse.BACKFILL_START_MS / 1000, dt.timezone.utc)
     assert start.date().isoformat() == "2014-12-28"
+
+
+def test_topic_writer_needs_its_connector(spark):
+    from rowtide.sinks.topics import write_to_topic
+
+    messages = spark.createDataFrame([("crm.member", b"1_2024-01-01", b"{}")], "topic string, key binary, value binary")
+    # Made-up broker address; nothing connects because the connector is absent here.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        write_to_topic(messages, "broker.invalid:9092")

@@ -220,3 +220,11 @@ def test_strict_mode_stops_on_the_first_reject(spark):
                           cells=rep.WideRowSink(target=f"{root}/table"), strict=True, available_now=True)
     with pytest.raises(Exception, match="rejected"):
         query.awaitTermination()
+
+
+def test_kafka_reader_needs_its_connector(spark):
+    from rowtide.sources.changes import kafka_record_stream
+
+    # Made-up broker address; nothing connects because the connector is absent here.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_record_stream(spark, "broker.invalid:9092", TOPIC, start_ms=cdc.REPLICATION_START_MS)
