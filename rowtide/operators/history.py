@@ -210,10 +210,8 @@ def commit_summary(history: DataFrame) -> DataFrame:
 def commit_audit(history: DataFrame) -> DataFrame:
     """When each commit became current, its operation and writer, in time order."""
     summary = commit_summary(history)
-    times = history.select("commit_id", "commit_ts").distinct()
-    joined = summary.drop("commit_ts").join(times, "commit_id")
     position = F.row_number().over(Window.orderBy("commit_ts", "commit_id"))
-    return joined.select(
+    return summary.select(
         position.cast("int").alias("position"),
         F.col("commit_ts").alias("made_current_at"),
         "operation",
