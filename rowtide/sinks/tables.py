@@ -69,7 +69,13 @@ def partitioned_append(df: DataFrame, table: str, partition_cols: Sequence[str])
 
 def insert_by_position(df: DataFrame, table: str, overwrite: bool = False) -> None:
     """Insert into an existing table by column position, not by name."""
-    df.write.insertInto(table, overwrite=overwrite)
+    rows = df
+    parts = partition_columns(df.sparkSession, table)
+    if parts:
+        # The insert is positional: the table's partition columns are the last ones.
+        positions = df.columns[len(df.columns) - len(parts):]
+        rows = by_partition(df, positions)
+    rows.write.insertInto(table, overwrite=overwrite)
 
 
 def csv_export(df: DataFrame, path: str) -> None:
@@ -184,7 +190,8 @@ def load_files(
         empty = spark.createDataFrame([], schema)
         empty.write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
     loaded = spark.read.schema(schema).format(file_format).load(path)
-    loaded.select(*spark.table(table).columns).write.insertInto(table, overwrite=overwrite)
+    rows = by_partition(loaded.select(*spark.table(table).columns), partition_columns(spark, table))
+    rows.write.insertInto(table, overwrite=overwrite)
 
 
 def replace_table(spark: SparkSession, table: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
