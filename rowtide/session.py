@@ -64,10 +64,12 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     inputs.  The partition count is explicit, so adaptive execution keeps it,
     and a later aggregation on the same columns reuses the partitioning.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
+    try:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < n
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
         return df
-    return df.repartition(n, *cols)
+    return df.repartition(n, *cols) if narrow else df
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
