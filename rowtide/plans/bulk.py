@@ -148,9 +148,10 @@ def bulk_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulk_load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append member_dw's cells, keyed by salted id, to a new target and read them back."""
+    """Append the cells of catalog table member_dw, keyed by salted id, to a new target; read them back."""
+    member_dw(spark, tables_dir).createOrReplaceTempView(MEMBER_VIEW)
     target = new_work_path(spark, "bulk-table")
-    load_table(member_dw(spark, tables_dir), MEMBER_ID, target)
+    load_catalog_table(spark, MEMBER_VIEW, MEMBER_ID, target, MEMBER_BUCKETS)
     return bl.read_cells(target, spark)
 
 
