@@ -193,3 +193,35 @@ def test_topic_writer_needs_its_connector(spark):
     # Made-up broker address; nothing connects because the connector is absent here.
     with pytest.raises(Exception, match="(?i)kafka"):
         write_to_topic(messages, "broker.invalid:9092")
+
+
+def test_load_delimited_files_from_text(spark):
+    sep = "\u0001"
+    # Made-up export lines: a full line, a short one, one with an extra field,
+    # empty and blank fields, a \N null, a trailing CR and a line without an id.
+    lines = [
+        sep.join(["addr 1", "1.10", "1", "Ann"]),
+        sep.join(["", " ", "2"]),
+        sep.join(["a", "b", "3", "c", "extra"]),
+        sep.join(["x", "\\N", "4", "Di\r"]),
+        sep.join(["y", "0", "", "Ed"]),
+    ]
+    src = new_work_path(spark, "export-lines")
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(src)
+    # Made-up configuration in mixed case and declared order.
+    config = spark.createDataFrame([("demo", "list", n, i) for i, n in enumerate(["NAME", "Cust_Id", "address", "balance"])],
+                                   "config_name string, shape string, column_name string, ordinal int")
+    target = new_work_path(spark, "delimited-load")
+    bulk.load_delimited_files(spark, src, config, "demo", ["cust_id"], target, regions=2, splits=3)
+    cells = {(c["row_key"], c["qualifier"]): c["value"] for c in bl.read_cells(target, spark).collect()}
+    by_key = {}
+    for (rk, q), v in cells.items():
+        by_key.setdefault(rk.split("_", 1)[1], {})[q] = v
+    assert by_key["1"] == {"ADDRESS": "addr 1", "BALANCE": "1.10", "CUST_ID": "1", "NAME": "Ann"}
+    assert by_key["2"] == {"ADDRESS": "", "BALANCE": " ", "CUST_ID": "2", "NAME": "\\N"}
+    # The text reader ends a line at CR LF, so the trailing CR is not part of the field.
+    assert by_key["4"] == {"ADDRESS": "x", "BALANCE": "\\N", "CUST_ID": "4", "NAME": "Di"}
+    assert by_key[""] == {"ADDRESS": "y", "BALANCE": "0", "CUST_ID": "", "NAME": "Ed"}
+    assert "3" not in by_key and len(by_key) == 4
+    rejects = spark.read.parquet(f"{target}_rejects").collect()
+    assert [r["reject_reason"] for r in rejects] == ["too_many_fields"]
