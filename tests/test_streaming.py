@@ -205,6 +205,11 @@ def test_dual_sink_batch_stopped_between_writes_completes_on_restart(spark):
         {tuple(r) for r in cdc.documents(spark, folder).collect()}
     assert {tuple(r) for r in rep.read_orphans(spark, docs.folder).collect()} == \
         {tuple(r) for r in cdc.orphans(spark, folder).collect()}
+    quarantined = [(r["topic"], r["partition"], r["offset"], r["reject_reason"])
+                   for r in rep.read_quarantine(spark, cells.target).collect()]
+    expected = [(r["topic"], r["partition"], r["offset"], r["reject_reason"])
+                for r in cdc.rejects(spark, folder).collect() if r["topic"] == TOPIC]
+    assert sorted(quarantined) == sorted(expected)
 
 
 def test_strict_mode_stops_on_the_first_reject(spark):
