@@ -38,7 +38,8 @@ def partition_values(delta: DataFrame, partition_col: str,
     return [r[0] for r in rows]
 
 
-def touched_partitions(base: DataFrame, delta: DataFrame, partition_col: str) -> DataFrame:
+def touched_partitions(base: DataFrame, delta: DataFrame, partition_col: str,
+                       literal_limit: int = MAX_LITERAL_PARTITIONS) -> DataFrame:
     """Rows of ``base`` in the partitions that ``delta`` mentions.
 
     With a bounded number of touched partitions the filter is an IN list of
@@ -47,9 +48,10 @@ def touched_partitions(base: DataFrame, delta: DataFrame, partition_col: str) ->
     reader.  Past the limit it is a left semi join on the distinct values,
     which dynamic partition pruning can still turn into a scan filter.
     """
-    values = partition_values(delta, partition_col)
+    values = partition_values(delta, partition_col, literal_limit)
     if values is None:
-        return base.join(distinct_partitions(delta, [partition_col]), partition_col, "left_semi")
+        touched = distinct_partitions(delta, [partition_col])
+        return base.join(touched, partition_col, "left_semi").select(*base.columns)
     return base.where(F.col(partition_col).isin(values)) if values else base.limit(0)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.operators.merge import first_per_key, partition_values
+from rowtide.operators.merge import MAX_LITERAL_PARTITIONS, first_per_key, partition_values
 from rowtide.session import materialize
 
 PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -244,6 +244,7 @@ def partition_merge(
     keys: Sequence[str],
     order: Sequence,
     partition_col: str,
+    literal_limit: int = MAX_LITERAL_PARTITIONS,
 ) -> None:
     """Merge ``delta`` into a partitioned table by key, rewriting only touched partitions.
 
@@ -256,7 +257,7 @@ def partition_merge(
     files, so a key that moved keeps its old row there.
     """
     columns = spark.table(table).columns
-    touched = partition_values(delta, partition_col)
+    touched = partition_values(delta, partition_col, literal_limit)
     if touched == []:
         return
     if touched is None:
