@@ -39,8 +39,8 @@ def classify_failures(failed: DataFrame) -> DataFrame:
 
 def dispatch_failures(failed: DataFrame) -> DataFrame:
     """Return the actions to re-send; raise if any failure must stop the job."""
-    judged = failed.withColumn("disposition", disposition(F.col("causes")))
-    fatal = judged.where(F.col("disposition") == F.lit(FAIL)).select("action_id").head(1)
+    classified = failed.withColumn("disposition", disposition(F.col("causes")))
+    fatal = classified.where(F.col("disposition") == F.lit(FAIL)).select("action_id").head(1)
     if fatal:
         raise BulkWriteFailed(f"bulk action {fatal[0]['action_id']} failed and cannot be retried")
-    return judged.where(F.col("disposition") == F.lit(RETRY)).drop("disposition")
+    return classified.where(F.col("disposition") == F.lit(RETRY)).drop("disposition")
