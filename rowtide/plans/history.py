@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import history as h
 from rowtide.session import new_work_path, read_table
+from rowtide.sinks.history_tables import read_history, upsert_into
 
 IDENTITY = ["name", "uid"]
 PRECOMBINE = "ts"
@@ -55,12 +56,11 @@ def _append(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the upsert batches as one commit each, then read the current state."""
-    app_id = spark.sparkContext.applicationId
     batches = profile_updates(spark, tables_dir).where(F.col("op") == F.lit(h.UPSERT))
-    rows = h.upsert_commits(batches, IDENTITY, PRECOMBINE, DATA_COLUMNS, "batch_no", "batch_ts",
-                            app_id, tie_breaker="row_no")
-    appended = _append(spark, rows, "profile-upserts")
-    table = profile_history(spark, tables_dir).unionByName(appended.select(*HISTORY_COLUMNS))
+    path = new_work_path(spark, "profile-upserts")
+    upsert_into(spark, path, batches, "uid", "name", PRECOMBINE, "batch_no", "batch_ts",
+                tie_breaker="row_no", data_columns=DATA_COLUMNS)
+    table = profile_history(spark, tables_dir).unionByName(read_history(spark, path).select(*HISTORY_COLUMNS))
     return h.snapshot(table, IDENTITY, PRECOMBINE, [*DATA_COLUMNS, "commit_ts"])
 
 
