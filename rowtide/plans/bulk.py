@@ -51,10 +51,12 @@ def member_dw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_to_config(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load schema of every configuration: upper-cased, name-sorted, nullable string columns."""
     return bl.conform_to_config(export_config(spark, tables_dir))
 
 
 def parse_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines split into the crm_customer columns by position, with a reject reason for long lines."""
     columns = bl.config_columns(export_config(spark, tables_dir), CUSTOMER_CONFIG)
     return bl.parse_delimited(extract_lines(spark, tables_dir), columns, keep=["file_name", "line_no"])
 
@@ -171,17 +173,20 @@ def bucket_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpivot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cell per member_dw column under the id as row key, nulls as the null marker."""
     df = member_dw(spark, tables_dir)
     columns = [c for c in df.columns if c != "id"]
     return bl.unpivot_cells(df, F.col("id").cast("string"), columns, DEFAULT_FAMILY, NULL_MARKER)
 
 
 def sorted_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """member_dw with its columns in name order."""
     df = member_dw(spark, tables_dir)
     return df.select(*sorted(df.columns))
 
 
 def typed_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row keys of member_dw from id and phone, joined in name order, with stand-ins for null parts."""
     df = member_dw(spark, tables_dir)
     key = typed_key(df, ["phone", "id"])
     return df.select("id", key.alias("key_text")).select(
@@ -190,10 +195,12 @@ def typed_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A random UUID row key for every member_dw row."""
     return member_dw(spark, tables_dir).select("id", random_key().alias("row_key"))
 
 
 def hex_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member row key and the key range (of ten) that holds it."""
     df = member_dw(spark, tables_dir)
     key = salted_row_key(typed_key(df, MEMBER_ID))
     return df.select("id", key.alias("row_key")).select(
@@ -202,12 +209,14 @@ def hex_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten even key ranges with the number of member row keys in each."""
     df = member_dw(spark, tables_dir)
     keys = df.select(salted_row_key(typed_key(df, MEMBER_ID)).alias("row_key"))
     return bl.region_histogram(keys, MEMBER_BUCKETS)
 
 
 def row_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen member columns of each row as one typed JSON object, nulls kept."""
     return member_dw(spark, tables_dir).select("id", row_json(MEMBER_JSON_FIELDS).alias("json"))
 
 

@@ -35,14 +35,17 @@ def profile_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows of the profile table: latest version per identity, deletes removed."""
     return h.snapshot(profile_history(spark, tables_dir), IDENTITY, PRECOMBINE, READ_COLUMNS)
 
 
 def as_of_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile table as it stood at a fixed instant."""
     return h.as_of(profile_history(spark, tables_dir), AS_OF_INSTANT, IDENTITY, PRECOMBINE, READ_COLUMNS)
 
 
 def incremental_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile records changed after a fixed commit time, each in its latest live version."""
     return h.incremental(profile_history(spark, tables_dir), INCREMENTAL_BEGIN, IDENTITY, PRECOMBINE,
                          READ_COLUMNS)
 
@@ -98,14 +101,17 @@ def appends_between(spark: SparkSession, tables_dir: str, batches: int = 3) -> D
 
 
 def commit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per commit with its time, parent, operation and summary."""
     return h.commit_summary(profile_history(spark, tables_dir))
 
 
 def commit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each commit in time order with when it became current, its operation and writer."""
     return h.commit_audit(profile_history(spark, tables_dir))
 
 
 def first_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50 commit times, oldest first."""
     return h.first_commits(profile_history(spark, tables_dir), 50)
 
 

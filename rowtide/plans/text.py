@@ -14,10 +14,12 @@ def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every corpus line with their positions."""
     return text.tokenize(corpus_lines(spark, tables_dir), keep=["file_name", "line_no"])
 
 
 def keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of the corpus that are exactly one of the keywords."""
     return text.keyword_filter(tokenize(spark, tables_dir), text.TECH_KEYWORDS)
 
 

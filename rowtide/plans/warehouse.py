@@ -39,6 +39,7 @@ def member_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """member_dw rows the delta does not replace, plus every delta row."""
     return replace_rows_by_key(member_dw(spark, tables_dir), member_delta(spark, tables_dir), [KEY])
 
 
@@ -53,19 +54,23 @@ def delta_order(df: DataFrame) -> list:
 
 
 def first_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One delta row per id: the first by name, then latest update."""
     delta = member_delta(spark, tables_dir)
     return first_row_per_key(delta, [KEY], delta_order(delta))
 
 
 def touched_partition_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """member_dw rows in the partitions the delta mentions."""
     return touched_partitions(member_dw(spark, tables_dir), member_delta(spark, tables_dir), PARTITION)
 
 
 def distinct_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct partition values of the delta."""
     return distinct_partition_values(member_delta(spark, tables_dir), [PARTITION])
 
 
 def inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """member_dw and delta rows that share an id."""
     base = member_dw(spark, tables_dir).select(
         KEY, F.col("name").alias("dw_name"), F.col("create_date").alias("dw_create_date")
     )
@@ -90,16 +95,19 @@ def left_join(spark: SparkSession, tables_dir: str, day: str = "2024-11-11") ->
 
 
 def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """member_dw and delta rows stacked by position, duplicates kept."""
     cols = [KEY, "name", PARTITION]
     return member_dw(spark, tables_dir).select(*cols).union(member_delta(spark, tables_dir).select(*cols))
 
 
 def except_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (id, city) rows of member_dw that the delta does not have."""
     cols = [KEY, "city"]
     return rows_not_in(member_dw(spark, tables_dir).select(*cols), member_delta(spark, tables_dir).select(*cols))
 
 
 def predicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """member_dw rows matching equality, range, string range and membership predicates."""
     cond = (
         ((F.col("age") < 30) & F.col("city").isin("上海", "北京", "Nanjing"))
         | (F.col(PARTITION) > F.lit("2025-01-31"))
@@ -109,10 +117,12 @@ def predicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_string(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The UTC day of each member's last update as text."""
     return member_dw(spark, tables_dir).select(KEY, day_text(F.col("updated_at")).alias("day"))
 
 
 def random_day_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable random backfill day for every member row."""
     df = member_dw(spark, tables_dir)
     day = random_day([F.col(KEY)], BACKFILL_START_MS, BACKFILL_DAYS)
     return df.select(KEY, day.alias("backfill_day"))
