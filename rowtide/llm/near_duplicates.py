@@ -11,9 +11,10 @@ Two sets agree in each value with a chance equal to their similarity (Jaccard).
    to the smallest class there, a star and not all pairs.  Links are confirmed
    on the full shingle sets and give first components.
 3. Where a band still holds classes of different components, their signatures
-   are compared directly, block by block; pairs that look alike enough are
-   confirmed on the full sets too.  So no link is lost because the smallest
-   class of a band happened to be a stranger.
+   are compared directly, block by block.  Classes that look like one of another
+   component meet once more with their full sets, and each reports one link per
+   component it belongs with.  So no link is lost because the smallest class of a
+   band happened to be a stranger, and no list of all pairs is made.
 
 With 24 bands of three values, a pair at the threshold of 0.75 shares no band
 once in about 100,000 times.
@@ -113,39 +114,84 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Alike:
-    """Pairs of a band's classes that lie in different components and whose signatures agree enough."""
+    """Classes of a band whose signature agrees enough with one of another component."""
 
     def __init__(self, least: float):
         self.least = round(least * BANDS * BAND_VALUES)
 
     @staticmethod
-    def _read(rows) -> tuple[np.ndarray, ...]:
+    def _read(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(-1, BANDS * BAND_VALUES)
-        return rows["key"].to_numpy(), rows["id"].to_numpy(), rows["component_id"].to_numpy(), signs
+        return rows["id"].to_numpy(), rows["component_id"].to_numpy(), signs
 
     def settle(self, residents: pa.Table) -> Iterator[pa.RecordBatch]:
-        self.own = self._read(residents)
-        for begin in range(0, residents.num_rows, 512):
-            yield from self._compare(tuple(x[begin:begin + 512] for x in self.own), True)
+        self.key = residents["key"][0]
+        self.ids, self.components, self.signs = self._read(residents)
+        self.found = np.zeros(len(self.ids), bool)
+        rest = outside_largest(self.components)
+        self.found[rest[self._agreeing(self.components[rest], self.signs[rest])]] = True
+        yield from ()
 
     def visit(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for begin in range(0, visitors.num_rows, 512):
-            yield from self._compare(self._read(visitors.slice(begin, 512)), False)
+        ids, components, signs = self._read(visitors)
+        yield self._rows(ids[self._agreeing(components, signs)])
+
+    def leave(self) -> Iterator[pa.RecordBatch]:
+        yield self._rows(self.ids[self.found])
+
+    def _rows(self, ids: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([self.key.as_py()] * len(ids), pa.int64()), pa.array(ids, pa.int64())],
+                                          names=["key", "id"])
+
+    def _agreeing(self, components: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        """Which of the given rows agree with a resident; notes those residents."""
+        out = np.zeros(len(signs), bool)
+        for begin in range(0, len(signs), 512):
+            part = slice(begin, begin + 512)
+            agree = np.zeros((len(signs[part]), len(self.ids)), np.uint8)
+            for k in range(signs.shape[1]):
+                agree += signs[part, k, None] == self.signs[:, k]
+            fits = (agree >= self.least) & (components[part, None] != self.components)
+            out[part] = fits.any(1)
+            self.found |= fits.any(0)
+        return out
+
+
+class _Linked:
+    """Links between components, from the full sets of a band's classes: one per class and other component."""
+
+    def settle(self, residents: pa.Table) -> Iterator[pa.RecordBatch]:
+        self.ids, self.components = residents["id"].to_numpy(), residents["component_id"].to_numpy()
+        sets = [s.values.to_numpy() for s in residents["shingles"]]
+        self.sizes = np.array([len(s) for s in sets])
+        self.known, self.places = np.unique(np.concatenate(sets), return_inverse=True)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        for i in outside_largest(self.components):
+            yield from self._links(self.ids[i], self.components[i], sets[i])
+
+    def visit(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for name, component, shingles in zip(visitors["id"].to_pylist(), visitors["component_id"].to_pylist(),
+                                             visitors["shingles"], strict=True):
+            yield from self._links(name, component, shingles.values.to_numpy())
 
     def leave(self) -> Iterator[pa.RecordBatch]:
         yield from ()
 
-    def _compare(self, rows: tuple[np.ndarray, ...], within: bool) -> Iterator[pa.RecordBatch]:
-        key, ids, component, signs = rows
-        agree = np.zeros((len(ids), len(self.own[1])), np.uint8)
-        for k in range(signs.shape[1]):
-            agree += signs[:, k, None] == self.own[3][:, k]
-        fits = (agree >= self.least) & (component[:, None] != self.own[2]) & (key[:, None] == self.own[0])
-        if within:
-            fits &= ids[:, None] < self.own[1]
-        a, b = np.nonzero(fits)
-        if len(a):
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(self.own[1][b])], names=["a", "b"])
+    def _links(self, name: int, component: int, shingles: np.ndarray) -> Iterator[pa.RecordBatch]:
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        own = np.zeros(len(self.known), np.int32)
+        own[at[self.known[at] == shingles]] = 1
+        both = np.add.reduceat(own[self.places], self.starts)
+        alike = (100 * both >= LEAST_PERCENT * (self.sizes + len(shingles) - both)) & (self.components != component)
+        if alike.any():
+            first = np.flatnonzero(alike)[np.unique(self.components[alike], return_index=True)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), name)), pa.array(self.ids[first])], names=["a", "b"])
+
+
+def outside_largest(components: np.ndarray) -> np.ndarray:
+    """Places outside the most frequent component; of two rows of different components one is always among them."""
+    names, where, counts = np.unique(components, return_inverse=True, return_counts=True)
+    return np.flatnonzero(where != counts.argmax())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -158,18 +204,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * both >= LEAST_PERCENT * (F.size("left") + F.size("right") - both)).select("a", "b"))
 
 
-def _strangers(shared: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs from bands that hold classes of several components, compared by signature in blocks."""
-    placed = shared.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    mixed = (placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-                                       F.count("*").alias("rows")).where("low < high")
+def _band_blocks(rows: DataFrame, details: DataFrame) -> DataFrame:
+    """Classes of each band that holds several components, with ``details`` by id, dealt out in blocks."""
+    mixed = (rows.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
+                                     F.count("*").alias("rows")).where("low < high")
              .select("key", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("parts")))
-    rows = (placed.join(mixed, "key").join(classes.select("id", "signature"), "id")
-            .withColumn("own", F.pmod(F.hash("id"), F.col("parts")))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("own")))))
-    return meet(rows.select("key", "id", "component_id", "signature", F.xxhash64("key", "part").alias("block"),
-                            (F.col("part") < F.col("own")).alias("visitor")),
-                lambda: _Alike(LEAST_AGREEMENT), "a long, b long")
+    dealt = (rows.join(mixed, "key").join(details, "id").withColumn("own", F.pmod(F.hash("id"), F.col("parts")))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("own")))))
+    return dealt.withColumns({"block": F.shiftrightunsigned(F.xxhash64("key", "part"), 2),
+                              "visitor": F.col("part") < F.col("own")}).drop("parts", "own", "part")
+
+
+def _further_links(shared: DataFrame, classes: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between different components within bands: found by signature, then confirmed on full sets."""
+    placed = materialize(shared.join(components, "id", "left").select(
+        "key", "id", F.coalesce("component_id", "id").alias("component_id")), "bands")
+    alike = meet(_band_blocks(placed, classes.select("id", "signature")), lambda: _Alike(LEAST_AGREEMENT),
+                 "key long, id long").distinct()
+    alike = materialize(placed.join(alike, ["key", "id"]), "alike")
+    return meet(_band_blocks(alike, sets), _Linked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -189,7 +242,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = materialize(_confirmed(shared.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")),
                                    sets), "links")
     first = materialize(component_ids(stars), "components")
-    rest = materialize(_confirmed(_strangers(shared.select("key", "id"), classes, first), sets), "links")
+    rest = materialize(_further_links(shared.select("key", "id"), classes, first, sets), "links")
     joined = component_ids(rest.unionByName(first.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
     named = classes.join(joined, "id", "left").select("name", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
