@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.pieces import PieceCache, read_tokenizer, split_pieces, split_special
+from rowtide.llm.pieces import PieceCache, byte_letters, read_tokenizer, split_pieces, split_special
 from rowtide.llm.words import chunks
 
 #: How byte-level vocabularies split a text before encoding.
@@ -36,13 +36,6 @@ _GROUP_WORDS = 2048
 _NO_MERGE = np.int64(1 << 40)
 
 
-def byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in vocabulary files: itself if printable, else one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
-
-
 class BytePairs:
     """A byte-level vocabulary: encodes words and decodes ids."""
 

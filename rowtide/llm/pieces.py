@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 #: Characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: New pieces that a worker's cache holds before it starts afresh.
-CACHE_PIECES = 200_000
+CACHE_PIECES = 600_000
 #: Longer pieces are rare and are not kept.
 CACHED_CHARS = 64
 
@@ -54,6 +56,53 @@ def split_special(text: str, marks: dict[str, int]) -> Iterator[tuple[str, int |
             yield part, marks.get(part)
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in vocabulary files: itself if printable, else one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
+class PieceEncoder:
+    """Token ids of pieces, from a tokenizer with a byte-level vocabulary.
+
+    Most unseen pieces are one word, perhaps with closing punctuation.  For these the tokenizer's own
+    normalising and splitting would change nothing but the case, so they go straight to its merge model,
+    which is several times faster.  All others take the full way.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
+        self.model = self.tokenizer.model
+        self.lowers = '"Lowercase"' in json.dumps(json.loads(definition)["normalizer"])
+        self.letters = {ord(chr(b)): letter for b, letter in byte_letters().items()}
+        self.closings: dict[str, list[int]] = {"": []}
+
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        out, rest = [], []
+        for piece in pieces:
+            core = piece.rstrip(".,;:!?")
+            closing = piece[len(core):]
+            if self.lowers:
+                core = core.lower()
+            word = core[1:] if core[:1] == " " else core
+            if not word.isalpha() or not (word.isascii() or unicodedata.is_normalized("NFC", word) and "Σ" not in piece):
+                rest.append((len(out), piece))
+                out.append([])
+                continue
+            if closing not in self.closings:
+                self.closings[closing] = self._full([closing])[0]
+            if core is not word or not core.isascii():
+                core = core.encode().decode("latin-1").translate(self.letters)
+            out.append([token.id for token in self.model.tokenize(core)] + self.closings[closing])
+        for (place, _), ids in zip(rest, self._full([piece for _, piece in rest]), strict=True):
+            out[place] = ids
+        return out
+
+    def _full(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
+
+
 class PieceCache:
     """What ``work`` answers about pieces, asked once per piece while the cache has room.
 

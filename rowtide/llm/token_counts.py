@@ -22,9 +22,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from rowtide.llm.pieces import PieceCache, load_tokenizer, read_tokenizer, special_tokens, split_pieces, split_special
+from rowtide.llm.pieces import PieceCache, PieceEncoder, read_tokenizer, special_tokens, split_pieces, split_special
 
 #: Entries of the table that every task gets, and candidates that a task proposes for it.
 TABLE_PIECES = 1 << 15
@@ -35,10 +34,6 @@ LONGEST_PIECE = 48
 TOKEN_LIMIT = 512
 
 
-def _lengths(model: Tokenizer, pieces: list[str]) -> list[int]:
-    return [len(e) for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
-
-
 def frequent_pieces(docs: DataFrame, size: int = TABLE_PIECES, per_task: int = TASK_PIECES) -> list[str]:
     """The most frequent pieces of all texts, as far as tasks rank them among their own most frequent."""
 
@@ -65,15 +60,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, token_limit: int = TOKEN_LIMIT
     """
     definition = read_tokenizer(tokenizer)
     frequent = frequent_pieces(docs)
-    lengths = _lengths(load_tokenizer(definition), frequent)
+    lengths = map(len, PieceEncoder(definition).encode(frequent))
     table = docs.sparkSession.sparkContext.broadcast(("\0".join(frequent), bytes(min(n, 255) for n in lengths)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, sizes = table.value
         known = {w: n for w, n in zip(words.split("\0"), sizes, strict=False) if n < 255}
-        model = load_tokenizer(definition)
-        cache = PieceCache(lambda pieces: _lengths(model, pieces), known)
-        marks = special_tokens(model)
+        encoder = PieceEncoder(definition)
+        cache = PieceCache(lambda pieces: list(map(len, encoder.encode(pieces))), known)
+        marks = special_tokens(encoder.tokenizer)
         for batch in batches:
             found, sizes = [], []
             for text in batch["text"].to_pylist():

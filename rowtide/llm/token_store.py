@@ -20,6 +20,7 @@ gives an empty store.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.pieces import PieceCache, load_tokenizer, read_tokenizer, special_tokens, split_special, split_words
+from rowtide.llm.pieces import PieceCache, PieceEncoder, read_tokenizer, special_tokens, split_special, split_words
 
 #: A segment is closed when it has so many tokens.
 SEGMENT_TOKENS = 1 << 18
@@ -99,10 +100,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
     definition = read_tokenizer(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_tokenizer(definition)
-        marks = special_tokens(model)
-        cache = PieceCache(lambda words: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(
-            words, add_special_tokens=False)])
+        encoder = PieceEncoder(definition)
+        marks = special_tokens(encoder.tokenizer)
+        cache = PieceCache(lambda words: [array("I", ids).tobytes() for ids in encoder.encode(words)])
         part, number, before = TaskContext.get().partitionId(), 0, 0
         end = np.array([end_id], "<u4").tobytes()
         names, sizes, tokens, waiting = [], [], [], 0
