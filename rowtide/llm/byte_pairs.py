@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.pieces import PieceCache, byte_letters, read_tokenizer, split_pieces, split_special
+from rowtide.llm.pieces import PieceCache, byte_letters, pieces_of, read_tokenizer, split_pieces
 from rowtide.llm.words import chunks
 
 #: How byte-level vocabularies split a text before encoding.
@@ -128,10 +129,11 @@ class BytePairs:
         return {(k >> 32, k & 0xFFFFFFFF): r for k, r in zip(self.keys.tolist(), self.ranks.tolist(), strict=True)}
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece of text, which may hold several words."""
-        words = [SPLIT.findall(p) for p in pieces]
+        """Ids of each piece of text, which may hold several words or be a special token."""
+        words = [SPLIT.findall(p) if p not in self.special else [] for p in pieces]
         found = iter(self.encode_words([w.encode() for group in words for w in group]))
-        return [b"".join(next(found) for _ in group) for group in words]
+        return [next(found) if len(group) == 1 else b"".join([next(found) for _ in group]) if group
+                else np.array([self.special[p]], "<u4").tobytes() for p, group in zip(pieces, words, strict=True)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that are not UTF-8 become U+FFFD."""
@@ -156,9 +158,9 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             done = 0
             for group in chunks(batch["text"].to_pylist()):
-                cache.look_up(list({p for text in group for p in split_pieces(text or "")}))
-                found = [b"".join(b"".join(cache.look_up(split_pieces(part))) if mark is None else np.array([mark], "<u4").tobytes()
-                                  for part, mark in split_special(text or "", model.special)) for text in group]
+                pieces = [pieces_of(text or "", split_pieces, model.special) for text in group]
+                answers = iter(cache.look_up(list(itertools.chain.from_iterable(pieces))))
+                found = [b"".join(itertools.islice(answers, len(p))) for p in pieces]
                 ids = np.frombuffer(b"".join(found), "<u4").astype(np.int32)
                 ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
                 texts = [model.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)]

@@ -7,7 +7,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 from typing import Any
 
@@ -46,14 +46,12 @@ def special_tokens(model: Tokenizer) -> dict[str, int]:
     return {token.content: number for number, token in model.get_added_tokens_decoder().items()}
 
 
-def split_special(text: str, marks: dict[str, int]) -> Iterator[tuple[str, int | None]]:
-    """The text parted at special tokens: each part, with its id if it is such a token."""
+def pieces_of(text: str, split: Callable[[str], list[str]], marks: dict[str, int]) -> list[str]:
+    """The pieces of a text; special tokens in it are pieces of their own."""
     if not any(mark in text for mark in marks):
-        yield text, None
-        return
-    for part in re.split("(" + "|".join(map(re.escape, marks)) + ")", text):
-        if part:
-            yield part, marks.get(part)
+        return split(text)
+    parts = re.split("(" + "|".join(map(re.escape, marks)) + ")", text)
+    return [piece for part in parts for piece in ([part] if part in marks else split(part))]
 
 
 def byte_letters() -> dict[int, str]:

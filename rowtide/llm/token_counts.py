@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.pieces import PieceCache, PieceEncoder, read_tokenizer, special_tokens, split_pieces, split_special
+from rowtide.llm.pieces import PieceCache, PieceEncoder, pieces_of, read_tokenizer, special_tokens, split_pieces
 
 #: Entries of the table that every task gets, and candidates that a task proposes for it.
 TABLE_PIECES = 1 << 15
@@ -74,8 +74,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, token_limit: int = TOKEN_LIMIT
             for text in batch["text"].to_pylist():
                 text = text or ""
                 sizes.append(len(text.encode()))
-                found.append(sum(sum(cache.look_up(split_pieces(part))) if mark is None else 1
-                                 for part, mark in split_special(text, marks)))
+                found.append(sum(cache.look_up(pieces_of(text, split_pieces, marks))))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(found, pa.int64())],
                                              names=["id", "n_bytes", "n_tokens"])
 

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.pieces import PieceCache, PieceEncoder, read_tokenizer, special_tokens, split_special, split_words
+from rowtide.llm.pieces import PieceCache, PieceEncoder, pieces_of, read_tokenizer, special_tokens, split_words
 
 #: A segment is closed when it has so many tokens.
 SEGMENT_TOKENS = 1 << 18
@@ -117,11 +117,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
 
         for batch in batches:
             for name, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                found = [b"".join(cache.look_up(split_words(section))) if mark is None else np.array([mark], "<u4").tobytes()
-                         for section, mark in split_special(text.as_py() or "", marks)]
-                tokens += [*found, end]
+                tokens.append(b"".join(cache.look_up(pieces_of(text.as_py() or "", split_words, marks))) + end)
                 names.append(name)
-                sizes.append(sum(map(len, found)) // 4 + 1)
+                sizes.append(len(tokens[-1]) // 4)
                 waiting += sizes[-1]
                 if waiting >= SEGMENT_TOKENS:
                     yield segment()
