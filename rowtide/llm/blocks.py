@@ -32,11 +32,12 @@ def meet(rows: DataFrame, make: Callable[[], Block], schema: str) -> DataFrame:
     """Run a ``Block`` over each value of column ``block`` (long); ``visitor`` (boolean) tells the rows apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, block, waiting = None, None, []
+        number, block, waiting = None, None, []  # no block while it has no residents: then visitors match nothing
 
         def settled() -> Iterator[pa.RecordBatch]:
-            nonlocal waiting
+            nonlocal waiting, block
             if waiting:
+                block = make()
                 yield from block.settle(pa.Table.from_batches(waiting))
                 waiting = []
 
@@ -51,10 +52,11 @@ def meet(rows: DataFrame, make: Callable[[], Block], schema: str) -> DataFrame:
                     yield from settled()
                     if block:
                         yield from block.leave()
-                    number, block = here // 2, make()
+                    number, block = here // 2, None
                 if here % 2:
                     yield from settled()
-                    yield from block.visit(piece)
+                    if block:
+                        yield from block.visit(piece)
                 else:
                     waiting.append(piece)
         yield from settled()

@@ -246,7 +246,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     joined = component_ids(rest.unionByName(first.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
     named = classes.join(joined, "id", "left").select("name", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
-    return described.select("doc_id", "n_shingles", "name").join(named, "name", "left").select(
+    return described.withColumn("name", F.when(F.col("doc_id").isNotNull(), F.col("name"))).join(named, "name", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 

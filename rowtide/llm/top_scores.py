@@ -90,15 +90,13 @@ class SortedLists:
 
 class _Shard:
     def __init__(self, k: int):
-        self.k, self.lists = k, None
+        self.k = k
 
     def settle(self, residents: pa.Table) -> Iterator[pa.RecordBatch]:
         self.lists = SortedLists(residents["vec_id"].to_numpy(), _matrix(residents["vector"]))
         yield from ()
 
     def visit(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if self.lists is None:
-            return
         width = self.lists.vectors.shape[1]
         queries, found = _matrix(visitors["vector"], width)[:, :width], []
         for own_id, query in zip(visitors["vec_id"].to_pylist(), queries, strict=True):

@@ -181,7 +181,7 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE, block_rows: in
     named = (classes.select("name", "id", "copies").join(counts, "id", "left").join(groups, "id", "left")
              .select("name", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component_id", "id").alias("component_id")))
-    return units.select("vec_id", "name").join(named, "name", "left").select(
+    return units.select("vec_id", F.when(F.col("vec_id").isNotNull(), F.col("name")).alias("name")).join(named, "name", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
         F.coalesce("component_id", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"))
