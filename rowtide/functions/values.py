@@ -32,8 +32,9 @@ def utc_timestamp_text(ts: Column) -> Column:
 
     The session time zone does not change the result.
     """
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return wall.cast("string")
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
 
 
 def value_text(col: Column, data_type: str) -> Column:

@@ -160,7 +160,7 @@ def write_sorted_ranges(cells: DataFrame, path: str, mode: str = "overwrite") ->
     bucket's folder.
     """
     ordered = cells.sortWithinPartitions("bucket", "row_key", "qualifier")
-    ordered.write.mode(mode).partitionBy("bucket").parquet(path)
+    ordered.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
 
 
 def read_cells(cells_path: str, spark) -> DataFrame:

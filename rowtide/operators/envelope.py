@@ -69,7 +69,7 @@ def decode_changes(
     The value is read as UTF-8 with invalid byte sequences replaced by U+FFFD,
     then parsed as one JSON object with every number kept as written.  The
     first applicable reason is recorded: 'tombstone' (no value), 'malformed'
-    (empty, not an object, or an image with a repeated field name),
+    (not exactly one valid JSON object, or an image with a repeated field name),
     'unknown_op' (op_type absent or not I/U/D), 'missing_key' (the image lacks
     a key field of its topic, or holds null there).  Rejected rows keep only
     their transport fields.  One output row per input row: replays are not
@@ -80,18 +80,24 @@ def decode_changes(
     text = F.make_valid_utf8(F.col("value").cast("string"))
     env = F.from_json(quote_numbers(text), ENVELOPE_SCHEMA,
                       {"columnNameOfCorruptRecord": "_corrupt_record"})
+    # The lenient parse above stops after the first object; a list of the text and one more element is only
+    # read with exactly two elements if the text is one strict JSON value.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", strict)) == 2
     carried = ["value"] if keep_value else []
     # The parse sits in a one-element generator so that it runs once per
     # record: filters on the reject reason are not inlined below it.
     parsed = raw.select(
         "topic", "partition", "offset", "timestamp", *carried,
         F.col("value").isNull().alias("_tombstone"),
+        F.coalesce(alone, F.lit(False)).alias("_alone"),
         F.explode(F.array(env)).alias("_env"),
     )
     op = F.col("_env.op_type")
     image = F.when(op == F.lit("D"), F.col("_env.before")).otherwise(F.col("_env.after"))
     malformed = (
-        F.col("_env").isNull()
+        ~F.col("_alone")
+        | F.col("_env").isNull()
         | F.col("_env._corrupt_record").isNotNull()
         | _has_repeated_names(F.col("_env.before"))
         | _has_repeated_names(F.col("_env.after"))

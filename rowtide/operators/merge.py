@@ -18,40 +18,23 @@ def distinct_partitions(delta: DataFrame, partition_cols: Sequence[str]) -> Data
     return delta.select(*partition_cols).distinct()
 
 
-# Up to this many touched partitions become a literal IN filter (static
-# pruning); more than that are matched with a semi join instead, so the
-# driver never holds an unbounded list.
-MAX_LITERAL_PARTITIONS = 10_000
+def partition_values(delta: DataFrame, partition_col: str) -> list:
+    """The delta's distinct values of one partition column.
 
-
-def partition_values(delta: DataFrame, partition_col: str,
-                     limit: int = MAX_LITERAL_PARTITIONS) -> list | None:
-    """The delta's distinct values of one partition column, or None past ``limit``.
-
-    At most ``limit + 1`` values reach the driver.  Within the limit the list
-    turns into a literal filter that the scan uses for static partition
-    pruning; past it callers fall back to a semi join.
+    They are as many as the partitions that a merge rewrites, which the
+    driver lists anyway when it plans a scan or a partitioned write.
     """
-    rows = distinct_partitions(delta, [partition_col]).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]
+    return [r[0] for r in distinct_partitions(delta, [partition_col]).collect()]
 
 
-def touched_partitions(base: DataFrame, delta: DataFrame, partition_col: str,
-                       literal_limit: int = MAX_LITERAL_PARTITIONS) -> DataFrame:
+def touched_partitions(base: DataFrame, delta: DataFrame, partition_col: str) -> DataFrame:
     """Rows of ``base`` in the partitions that ``delta`` mentions.
 
-    With a bounded number of touched partitions the filter is an IN list of
-    literals, so on a partitioned table the scan skips untouched partitions
-    (PartitionFilters) and on plain files it is pushed into the Parquet
-    reader.  Past the limit it is a left semi join on the distinct values,
-    which dynamic partition pruning can still turn into a scan filter.
+    The filter is a list of literals, so on a partitioned table the scan
+    skips untouched partitions (PartitionFilters), and on plain files it is
+    pushed into the Parquet reader.
     """
-    values = partition_values(delta, partition_col, literal_limit)
-    if values is None:
-        touched = distinct_partitions(delta, [partition_col])
-        return base.join(touched, partition_col, "left_semi").select(*base.columns)
+    values = partition_values(delta, partition_col)
     return base.where(F.col(partition_col).isin(values)) if values else base.limit(0)
 
 

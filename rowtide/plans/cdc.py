@@ -27,7 +27,7 @@ from rowtide.operators.envelope import (
     distinct_records,
 )
 from rowtide.operators.lag import replication_lag as lag_report
-from rowtide.session import spread, table_path
+from rowtide.session import materialize, spread, table_path
 from rowtide.sources.changes import RECORD_ID, from_timestamp, read_records, start_offsets
 
 CUSTOMER_TOPIC = "ogg.crm.customer"
@@ -43,7 +43,7 @@ RECOVERY_POSITION = "00174199680000000000"
 
 
 def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored change records, spread by record id over all cores when the scan is narrow.
+    """The stored change records, spread by record id.
 
     Decoding is the CPU-heavy step (text repair, number quoting, JSON), so it
     should run in parallel; removing replays on the record id then reuses the
@@ -62,8 +62,8 @@ def decode_change_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine of records that cannot be applied."""
-    return change_rejects(change_log(spark, tables_dir), KEY_FIELDS)
+    """The quarantine of records that cannot be applied, written as a table and read back."""
+    return materialize(change_rejects(change_log(spark, tables_dir), KEY_FIELDS), "quarantine")
 
 
 def customer_cells(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:

@@ -113,7 +113,7 @@ def predicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
         | (F.col(PARTITION) > F.lit("2025-01-31"))
         | (F.col("name") == F.lit("Name"))
     )
-    return member_dw(spark, tables_dir).where(F.coalesce(cond, F.lit(False)))
+    return member_dw(spark, tables_dir).where(cond)
 
 
 def day_string(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,21 +55,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-spread ``df`` on ``cols`` when its scan has fewer partitions than cores.
-
-    Parquet splits no finer than a row group, so a small or single-group
-    table scans in one task and any per-row parsing after it uses one core.
-    A table of many files already yields enough partitions and is returned
-    unchanged, so on a cluster the extra exchange appears only for small
-    inputs.  The partition count is explicit, so adaptive execution keeps it,
-    and a later aggregation on the same columns reuses the partitioning.
+    """Hash-spread ``df`` on ``cols`` over the session's number of shuffle partitions.
+
+    For CPU-heavy work per row after a scan, whose tasks follow the layout of
+    the files.  The partition count is explicit, so adaptive execution keeps
+    it, and a later aggregation on the same columns reuses the partitioning.
     """
-    try:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < n
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(n, *cols) if narrow else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

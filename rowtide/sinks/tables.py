@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.operators.merge import MAX_LITERAL_PARTITIONS, first_per_key, partition_values
+from rowtide.operators.merge import first_per_key, partition_values
 from rowtide.session import materialize
 
 PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -131,7 +131,8 @@ def parquet_schema_scan(spark: SparkSession, path: str, schema: T.StructType) ->
 
 def orc_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace a folder's content with ORC files, one subfolder per partition value."""
-    by_partition(df, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).orc(path)
+    by_partition(df, partition_cols).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy(*partition_cols).orc(path)
 
 
 @contextmanager
@@ -162,9 +163,12 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 
 def drop_partitions(spark: SparkSession, table: str, partition_col: str, values: Sequence) -> None:
     """Drop the named partitions (and their files) of a catalog table."""
-    for v in values:
-        literal = "NULL" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = {literal})")
+    def literal(v) -> str:
+        return "NULL" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    if values:
+        named = ", ".join(f"PARTITION ({partition_col} = {literal(v)})" for v in values)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {named}")
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:
@@ -191,7 +195,8 @@ def load_files(
         empty.write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
     loaded = spark.read.schema(schema).format(file_format).load(path)
     rows = by_partition(loaded.select(*spark.table(table).columns), partition_columns(spark, table))
-    rows.write.insertInto(table, overwrite=overwrite)
+    with session_setting(spark, PARTITION_OVERWRITE_MODE, "static"):
+        rows.write.insertInto(table, overwrite=overwrite)
 
 
 def replace_table(spark: SparkSession, table: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
@@ -244,7 +249,6 @@ def partition_merge(
     keys: Sequence[str],
     order: Sequence,
     partition_col: str,
-    literal_limit: int = MAX_LITERAL_PARTITIONS,
 ) -> None:
     """Merge ``delta`` into a partitioned table by key, rewriting only touched partitions.
 
@@ -257,14 +261,10 @@ def partition_merge(
     files, so a key that moved keeps its old row there.
     """
     columns = spark.table(table).columns
-    touched = partition_values(delta, partition_col, literal_limit)
-    if touched == []:
+    touched = partition_values(delta, partition_col)
+    if not touched:
         return
-    if touched is None:
-        touched_df = delta.select(partition_col).distinct()
-        base = spark.table(table).join(touched_df, partition_col, "left_semi")
-    else:
-        base = spark.table(table).where(F.col(partition_col).isin(touched))
+    base = spark.table(table).where(F.col(partition_col).isin(touched))
     candidates = base.select(*columns, F.lit(1).alias(DELTA_FIRST)).unionByName(
         delta.select(*columns, F.lit(0).alias(DELTA_FIRST))
     )

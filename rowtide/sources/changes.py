@@ -76,7 +76,8 @@ def kafka_record_stream(
         .option("subscribe", topic)
     )
     if start_ms is not None:
-        reader = reader.option("startingTimestamp", str(start_ms))
+        reader = reader.option("startingTimestamp", str(start_ms)).option(
+            "startingOffsetsByTimestampStrategy", "latest")  # a partition without such a record yet starts at its next one
     else:
         reader = reader.option("startingOffsets", "earliest")
     for key, value in (options or {}).items():

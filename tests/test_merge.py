@@ -1,6 +1,5 @@
 """Partition-aware merges: literal pruning and its semi-join fallback give the same result."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.merge import touched_partitions
@@ -22,21 +21,19 @@ def ordered(rows):
     return sorted(rows, key=lambda r: tuple((x is not None, x) for x in r))
 
 
-@pytest.mark.parametrize("limit", [0, 1, 10_000])
-def test_touched_partition_scan_fallback(spark, limit):
+def test_touched_partition_scan(spark):
     base = spark.createDataFrame(BASE, SCHEMA)
     delta = spark.createDataFrame(DELTA, SCHEMA)
-    got = [tuple(r) for r in touched_partitions(base, delta, "d", literal_limit=limit).collect()]
+    got = [tuple(r) for r in touched_partitions(base, delta, "d").collect()]
     assert ordered(got) == ordered([r for r in BASE if r[2] in {"d1", "d2", "d4", "d5", "d7"}])
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_partition_merge_paths_agree(spark, limit):
-    table = f"{scratch_database(spark, f'merge{limit}')}.t"
+def test_partition_merge(spark):
+    table = f"{scratch_database(spark, 'merge')}.t"
     spark.createDataFrame(BASE, SCHEMA).write.format("parquet").partitionBy("d").saveAsTable(table)
     delta = spark.createDataFrame(DELTA, SCHEMA)
     order = [F.col("name"), F.col(tables.DELTA_FIRST)]
-    tables.partition_merge(spark, table, delta, ["id"], order, "d", literal_limit=limit)
+    tables.partition_merge(spark, table, delta, ["id"], order, "d")
     got = [tuple(r) for r in spark.table(table).select("id", "name", "d").collect()]
     assert ordered(got) == ordered(MERGED)
     parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}

@@ -43,7 +43,7 @@ def test_document_stream_orphans_equal_batch(spark, folder):
     root = new_work_path(spark, "orphans-test")
     sink = rep.DocumentSink(folder=f"{root}/index", index=cdc.CUSTOMER_INDEX, fields=cdc.CUSTOMER_DOC_FIELDS)
     source = rep.Source(folder=folder, topic=TOPIC, file_glob="change_log.parquet", max_files_per_trigger=1)
-    query = rep.replicate(spark, source, cdc.KEY_FIELDS, f"{root}/checkpoint", documents=sink, available_now=True)
+    query = rep.replicate(spark, source, cdc.KEY_FIELDS, f"{root}/checkpoint", documents=sink, strict=False, available_now=True)
     query.awaitTermination()
     expected = {tuple(r) for r in cdc.orphans(spark, folder).collect()}
     assert {tuple(r) for r in rep.read_orphans(spark, sink.folder).collect()} == expected
@@ -193,7 +193,7 @@ def test_dual_sink_batch_stopped_between_writes_completes_on_restart(spark):
 
     def run(hook=None):
         rep.replicate(spark, source, cdc.KEY_FIELDS, f"{root}/checkpoint", cells=cells, documents=docs,
-                      available_now=True, after_cells=hook).awaitTermination()
+                      strict=False, available_now=True, after_cells=hook).awaitTermination()
 
     with pytest.raises(Exception, match="batch 1"):
         run(stop_in_second_batch)
