@@ -233,3 +233,36 @@ def test_kafka_reader_needs_its_connector(spark):
     # Made-up broker address; nothing connects because the connector is absent here.
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka_record_stream(spark, "broker.invalid:9092", TOPIC, start_ms=cdc.REPLICATION_START_MS)
+
+
+def test_partition_that_reaches_the_start_time_later_is_replicated(spark):
+    from rowtide.session import new_work_path
+    from rowtide.sources.changes import RAW_SCHEMA
+    from rowtide.streaming import replication as rep
+
+    start = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
+    root = new_work_path(spark, "late-partition")
+
+    def land(*records):
+        """Made-up change records: partition, offset and minutes after the start."""
+        rows = []
+        for partition, offset, minutes in records:
+            row = {"CUST_ID": 10 * partition + offset, "CITY": "Lund"}
+            value = {"table": "CRM.CUSTOMER", "op_type": "I", "pos": f"{10 * partition + offset:020d}", "after": row}
+            rows.append((None, bytearray(json.dumps(value).encode()), TOPIC, partition, offset,
+                         start + dt.timedelta(minutes=minutes)))
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+    def replicated():
+        source = rep.Source(folder=f"{root}/log", topic=TOPIC, start_ms=int(start.timestamp() * 1000))
+        rep.replicate(spark, source, {TOPIC: ["CUST_ID"]}, f"{root}/checkpoint", cells=rep.WideRowSink(f"{root}/table"),
+                      available_now=True).awaitTermination()
+        rows = rep.read_wide_rows(spark, f"{root}/table").where("qualifier = 'CUST_ID'").collect()
+        return sorted(int(r["value"]) for r in rows)
+
+    land((0, 1, -5), (0, 2, 5), (0, 3, -1), (1, 1, -5))
+    assert replicated() == [2, 3]
+    land((0, 4, -2), (1, 2, -1), (1, 3, 1), (1, 4, -1))
+    assert replicated() == [2, 3, 4, 13, 14]
+    land((1, 5, -3), (2, 1, 0))
+    assert replicated() == [2, 3, 4, 13, 14, 15, 21]
