@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.keys import salted_row_key
 from rowtide.functions.values import NULL_MARKER, blank_to_sentinel
 from rowtide.operators.cells import DELETE_FLAG, DELETED, LIVE
+from rowtide.session import materialize
 
 INDEX = "index"
 UPDATE = "update"
@@ -138,11 +139,12 @@ def document_state(actions: DataFrame, fields: Sequence[str]) -> DataFrame:
 def document_orphans(actions: DataFrame) -> DataFrame:
     """Update actions that reach an id before its first ``index``: (id, seq, op).
 
-    The per-id first index position is one row per id; the join back to the
+    The actions are written once, so that the changes behind them are decoded
+    once.  The per-id first index position is one row per id; the join back to the
     updates is a sort-merge join whose hot ids adaptive execution splits (or a
     broadcast when the runtime size allows it).
     """
-    distinct = actions.dropDuplicates(["id", "seq"])
+    distinct = materialize(actions.select("id", "seq", "action", action_op().alias("op")).dropDuplicates(["id", "seq"]), "actions")
     first_index = (
         distinct.where(F.col("action") == F.lit(INDEX))
         .groupBy("id")
@@ -151,4 +153,4 @@ def document_orphans(actions: DataFrame) -> DataFrame:
     updates = distinct.where(F.col("action") == F.lit(UPDATE))
     joined = updates.join(first_index, "id", "left")
     orphan = F.col("_first_index").isNull() | (F.col("seq") < F.col("_first_index"))
-    return joined.where(orphan).select("id", "seq", action_op().alias("op"))
+    return joined.where(orphan).select("id", "seq", "op")

@@ -8,6 +8,7 @@ the key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,15 +110,19 @@ def load_table(
     id_columns: Sequence[str] | None,
     target: str,
     buckets: int = MEMBER_BUCKETS,
-    splits: int = 1,
+    splits: int | None = None,
     null_marker: str = TABLE_NULL_MARKER,
     family: str = DEFAULT_FAMILY,
 ) -> None:
     """Append every cell of a table to ``target``, all columns in name order.
 
     The row key is the salted id text when id columns are given (so a rerun
-    writes the same keys), else a random UUID.
+    writes the same keys), else a random UUID.  Each bucket is cut into
+    ``splits`` sorted, disjoint key ranges, one file each; by default as many
+    as give the session's number of shuffle partitions.
     """
+    if splits is None:
+        splits = math.ceil(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) / buckets)
     columns = sorted(df.columns)
     ordered = df.select(*columns)
     key = salted_row_key(typed_key(ordered, id_columns)) if id_columns else random_key()
@@ -157,18 +162,14 @@ def bulk_load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.read_cells(target, spark)
 
 
-def member_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cells a member_dw table load writes, without writing them."""
-    df = member_dw(spark, tables_dir)
-    columns = sorted(df.columns)
-    key = salted_row_key(typed_key(df, MEMBER_ID))
-    cells = bl.unpivot_cells(df, key, columns, DEFAULT_FAMILY, TABLE_NULL_MARKER)
-    return cells.select("*", key_range(F.col("row_key"), MEMBER_BUCKETS).alias("bucket"))
-
-
 def bucket_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each loaded cell's bucket and 1-based position inside it in (row_key, qualifier) order."""
-    cells = member_cells(spark, tables_dir).select("row_key", "qualifier", "bucket")
+    """Each loaded cell's bucket and 1-based position inside it in (row_key, qualifier) order.
+
+    The cells are written first, one sorted file per bucket, and ranked as they were written.
+    """
+    target = new_work_path(spark, "sorted-buckets")
+    load_table(member_dw(spark, tables_dir), MEMBER_ID, target, MEMBER_BUCKETS, splits=1)
+    cells = bl.read_cells(target, spark).select("row_key", "qualifier", "bucket")
     return bl.positions_within(cells, "bucket", ["row_key", "qualifier"])
 
 

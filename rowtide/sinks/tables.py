@@ -110,13 +110,15 @@ DELTA_CSV = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
     "preferDate": "true",
-    "multiLine": "true",
 }
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delta CSV file with header, ' quoting, \\N nulls and inferred types."""
-    return spark.read.options(**DELTA_CSV).csv(path)
+def csv_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a delta CSV file with header, ' quoting, \\N nulls and inferred types.
+
+    ``multi_line`` allows line breaks inside quotes; each file is then read by one task.
+    """
+    return spark.read.options(**DELTA_CSV, multiLine=multi_line).csv(path)
 
 
 def parquet_append(df: DataFrame, path: str, columns: Sequence[str]) -> None:
