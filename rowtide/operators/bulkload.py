@@ -56,8 +56,8 @@ def conform_to_config(config: DataFrame) -> DataFrame:
     )
 
 
-def config_columns(config: DataFrame, config_name: str) -> list[str]:
-    """Validated, upper-cased and sorted column names of one configuration.
+def config_columns(config: DataFrame, config_name: str, declared_order: bool = False) -> list[str]:
+    """Validated, upper-cased column names of one configuration, sorted by name or in declared order.
 
     A configuration lists columns, not rows, so it is read on the driver.
     """
@@ -69,6 +69,8 @@ def config_columns(config: DataFrame, config_name: str) -> list[str]:
     dupes = sorted({u for u in upper if upper.count(u) > 1})
     if dupes:
         raise ConfigError(f"configuration {config_name!r} repeats columns {dupes}")
+    if declared_order:
+        return [e["name"] for e in sorted(entries, key=lambda e: e["ordinal"])]
     return sorted(set(upper))
 
 
@@ -97,6 +99,18 @@ def parse_delimited(
     return staged.select(*keep, *fields, reason)
 
 
+def delimited_lines(df: DataFrame, columns: Sequence[str], null_marker: str,
+                    separator: str = DEFAULT_SEPARATOR) -> DataFrame:
+    """Rows as delimited lines: the row's columns and ``line``, null where the format cannot hold the row.
+
+    The format has no quoting, so text with the separator or a line break does not fit.
+    """
+    types = dict(df.dtypes)
+    texts = F.array(*[F.coalesce(value_text(F.col(c), types[c]), F.lit(null_marker)) for c in columns])
+    breaks = F.exists(texts, lambda t: t.contains(separator) | t.contains("\n") | t.contains("\r"))
+    return df.select("*", F.when(~breaks, F.array_join(texts, separator)).alias("line"))
+
+
 def unpivot_cells(
     df: DataFrame,
     row_key: Column,

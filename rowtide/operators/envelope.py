@@ -62,7 +62,7 @@ def _key_text(image: Column, key_fields: Mapping[str, Sequence[str]]) -> Column:
 
 def decode_changes(
     raw: DataFrame, key_fields: Mapping[str, Sequence[str]], keep_value: bool = False,
-    keep_commit_time: bool = False,
+    keep_commit_time: bool = False, keep_old_key: bool = False,
 ) -> DataFrame:
     """Decode raw records into (op, pos, image, key_text) and a reject reason.
 
@@ -75,7 +75,8 @@ def decode_changes(
     their transport fields.  One output row per input row: replays are not
     removed here (see :func:`distinct_records`).  ``keep_value`` carries the
     original bytes along for the quarantine; ``keep_commit_time`` adds the
-    envelope's source commit time ``op_ts`` as text.
+    envelope's source commit time ``op_ts`` as text; ``keep_old_key`` adds
+    ``old_key_text``, the key text of the image before the change.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
     env = F.from_json(quote_numbers(text), ENVELOPE_SCHEMA,
@@ -109,11 +110,13 @@ def decode_changes(
         .when(op.isNull() | ~op.isin(*OPERATIONS), F.lit(UNKNOWN_OP))
         .when(key_text.isNull(), F.lit(MISSING_KEY))
     )
-    decoded = ["op", "pos", "image", "key_text", *(["op_ts"] if keep_commit_time else [])]
+    decoded = ["op", "pos", "image", "key_text", *(["op_ts"] if keep_commit_time else []),
+               *(["old_key_text"] if keep_old_key else [])]
     staged = parsed.select(
         "topic", "partition", "offset", "timestamp", *carried,
         op.alias("op"), F.col("_env.pos").alias("pos"), image.alias("image"),
-        key_text.alias("key_text"), F.col("_env.op_ts").alias("op_ts"), reason.alias("reject_reason"),
+        key_text.alias("key_text"), F.col("_env.op_ts").alias("op_ts"),
+        _key_text(F.col("_env.before"), key_fields).alias("old_key_text"), reason.alias("reject_reason"),
     )
     ok = F.col("reject_reason").isNull()
     return staged.select(

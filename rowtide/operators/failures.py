@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,19 @@ def dispatch_failures(failed: DataFrame) -> DataFrame:
     if fatal:
         raise BulkWriteFailed(f"bulk action {fatal[0]['action_id']} failed and cannot be retried")
     return classified.where(F.col("disposition") == F.lit(RETRY)).drop("disposition")
+
+
+def resend_requests(failed: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One request per document with a rejected write, holding the document as it now stands.
+
+    A failed write keeps no body, and later changes may have gone through, so the
+    whole document is indexed again; sending it twice does no harm.  A document
+    that does not exist needs no request ('none').
+    """
+    rejected = failed.where(disposition(F.col("causes")) == F.lit(RETRY)).groupBy("index_name", "doc_id").agg(
+        F.count(F.lit(1)).alias("failures"))
+    bodies = documents.select(F.col("id").alias("doc_id"),
+                              F.create_map(*[x for f in fields for x in (F.lit(f), F.col(f))]).alias("body"))
+    request = F.when(F.col("body").isNotNull(), F.lit("index")).otherwise(F.lit("none"))
+    return rejected.join(bodies, "doc_id", "left").select("index_name", "doc_id", "failures",
+                                                          request.alias("request"), "body")

@@ -163,6 +163,69 @@ def delete_commits(
     )
 
 
+def predicate_delete_commit(history: DataFrame, condition: Column, identity: Sequence[str], precombine: str,
+                            data_columns: Sequence[str], app_id: str) -> DataFrame:
+    """One delete commit for every current record that meets ``condition``.
+
+    The condition sees current rows only, never older versions; a null result
+    is no match.  The commit is stamped now, or just after the last commit if
+    that lies ahead, so earlier reads still show the records.  Without a match
+    there is no row, hence no commit.
+    """
+    last = history.agg(F.max(F.unix_micros("commit_ts"))).first()[0]
+    micros = max(int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000), (last or 0) + 1)
+    hits = snapshot(history, identity, precombine, history.columns).where(condition)
+    return hits.select(
+        *data_columns,
+        commit_stamp([F.lit(DELETE), F.lit(micros)], app_id).alias("commit_id"),
+        F.timestamp_micros(F.lit(micros)).alias("commit_ts"),
+        F.lit(DELETE).alias("operation"),
+        F.lit(app_id).alias("app_id"),
+    )
+
+
+def changes_between(history: DataFrame, begin: str | int, end: str | int, identity: Sequence[str],
+                    precombine: str, columns: Sequence[str]) -> DataFrame:
+    """Identities whose ``columns`` differ between the states at two instants, with old and new values.
+
+    ``change`` is 'added', 'removed' or 'altered'.  Both states come from one
+    aggregation: the old one keeps the latest version among the commits up to
+    ``begin`` only.
+    """
+    order = F.struct("commit_ts", precombine)
+    version = F.struct("operation", *columns)
+    folded = history.where(F.col("commit_ts") <= instant_literal(end)).groupBy(*identity).agg(
+        F.max_by(version, F.when(F.col("commit_ts") <= instant_literal(begin), order)).alias("_old"),
+        F.max_by(version, order).alias("_new"),
+    )
+
+    def live(side: str) -> Column:
+        return F.coalesce(F.col(f"{side}.operation") != F.lit(DELETE), F.lit(False))
+
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
+    change = (F.when(live("_new") & ~live("_old"), F.lit("added"))
+              .when(live("_old") & ~live("_new"), F.lit("removed"))
+              .when(live("_old") & live("_new") & ~same, F.lit("altered")))
+    return folded.select(
+        *identity,
+        change.alias("change"),
+        *[F.when(live("_old"), F.col(f"_old.{c}")).alias(f"old_{c}") for c in columns],
+        *[F.when(live("_new"), F.col(f"_new.{c}")).alias(f"new_{c}") for c in columns],
+    ).where(F.col("change").isNotNull())
+
+
+def expired(history: DataFrame, instant: str | int, identity: Sequence[str], precombine: str) -> DataFrame:
+    """The history without what no read from ``instant`` on needs.
+
+    Later rows stay as they are; of the rows up to the instant, only the
+    version of each identity that was live then.
+    """
+    later = history.where(F.col("commit_ts") > instant_literal(instant))
+    return as_of(history, instant, identity, precombine).unionByName(later)
+
+
 def append_commits(batches: DataFrame, batch_col: str, batch_ts_col: str, app_id: str,
                    columns: Sequence[str]) -> DataFrame:
     """Rows of each batch as one 'append' commit, without deduplication."""

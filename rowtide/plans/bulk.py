@@ -74,16 +74,18 @@ def load_lines(
     family: str = DEFAULT_FAMILY,
     separator: str = bl.DEFAULT_SEPARATOR,
     rejects: str | None = None,
+    declared_order: bool = False,
 ) -> None:
     """Replace ``target`` with the cells of delimited ``lines`` (a ``line`` column).
 
     The configuration and the id columns are checked before anything is
-    written.  Lines with too many fields go to ``rejects`` (default
+    written.  Fields bind to the configuration's columns sorted by name, or as
+    declared with ``declared_order``.  Lines with too many fields go to ``rejects`` (default
     ``<target>_rejects``); all other lines, repeated ones included, are
     loaded.  The files are partitioned by region, and each region is cut into
     ``splits`` sorted, disjoint key ranges.
     """
-    columns = bl.config_columns(config, config_name)
+    columns = bl.config_columns(config, config_name, declared_order)
     ids = [c.upper() for c in id_columns]
     unknown = [c for c in ids if c not in columns]
     if unknown or not ids:
@@ -154,6 +156,24 @@ def bulk_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.read_cells(target, spark)
 
 
+def export_delimited_files(df: DataFrame, path: str, rejects: str, null_marker: str = NULL_MARKER) -> None:
+    """Write a table as delimited text files; rows that the format cannot hold go to ``rejects`` as they are."""
+    lines = bl.delimited_lines(df, df.columns, null_marker)
+    lines.where(F.col("line").isNotNull()).select("line").write.mode("overwrite").text(path)
+    lines.where(F.col("line").isNull()).drop("line").write.mode("overwrite").parquet(rejects)
+
+
+def file_handover_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand member_dw over as delimited files and load them, fields bound in declared order."""
+    members = member_dw(spark, tables_dir)
+    root = new_work_path(spark, "handover")
+    export_delimited_files(members, f"{root}/files", f"{root}/unwritable")
+    config = spark.createDataFrame([(MEMBER_VIEW, c, i) for i, c in enumerate(members.columns)],
+                                   "config_name string, column_name string, ordinal int")
+    load_delimited_files(spark, f"{root}/files", config, MEMBER_VIEW, MEMBER_ID, f"{root}/cells", declared_order=True)
+    return bl.read_cells(f"{root}/cells", spark)
+
+
 def bulk_load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the cells of catalog table member_dw, keyed by salted id, to a new target; read them back."""
     member_dw(spark, tables_dir).createOrReplaceTempView(MEMBER_VIEW)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import history as h
-from rowtide.session import new_work_path, read_table
-from rowtide.sinks.history_tables import read_history, upsert_into
+from rowtide.session import new_work_path, read_table, scratch_database, table_path
+from rowtide.sinks.history_tables import expire_history, read_history, upsert_into
 
 IDENTITY = ["name", "uid"]
 PRECOMBINE = "ts"
@@ -24,6 +24,9 @@ HISTORY_COLUMNS = [*DATA_COLUMNS, *h.COMMIT_COLUMNS]
 # Read points of the as-of and incremental jobs, as yyyyMMddHHmmssSSS (UTC).
 AS_OF_INSTANT = "20250315000000000"
 INCREMENTAL_BEGIN = "20250320000000000"
+# The two instants whose states are compared, and the one up to which the history is shortened.
+COMPARED_INSTANTS = ("20250310000000000", "20250325000000000")
+EXPIRY_INSTANT = "20250315000000000"
 
 
 def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,6 +81,30 @@ def keyed_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.snapshot(table, IDENTITY, PRECOMBINE, READ_COLUMNS)
 
 
+def predicate_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete placeholder and outdated profiles in one commit, then read the current state."""
+    base = profile_history(spark, tables_dir)
+    unwanted = (F.col("name") == F.lit("name")) | (F.col("update_time") < F.lit("2025-03-10 00:00:00"))
+    rows = h.predicate_delete_commit(base, unwanted, IDENTITY, PRECOMBINE, DATA_COLUMNS,
+                                     spark.sparkContext.applicationId)
+    table = base.unionByName(_append(spark, rows, "profile-deletes").select(*HISTORY_COLUMNS))
+    return h.snapshot(table, IDENTITY, PRECOMBINE, READ_COLUMNS)
+
+
+def keyed_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles added, removed and altered between two instants, with old and new values."""
+    return h.changes_between(profile_history(spark, tables_dir), *COMPARED_INSTANTS, IDENTITY, PRECOMBINE,
+                             ["addr", "update_time", "ts"])
+
+
+def history_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shorten the profile history up to an instant; every later read stays the same."""
+    table = f"{scratch_database(spark, 'expiry')}.profile_history"
+    spark.catalog.createTable(table, path=table_path(tables_dir, "profile_history"), source="parquet")
+    expire_history(spark, table, EXPIRY_INSTANT, "uid", "name", PRECOMBINE)
+    return spark.table(table).select(*HISTORY_COLUMNS)
+
+
 def appends_between(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
     """Append every batch as an 'append' commit, then read the first three batches' rows back.
 
@@ -142,6 +169,29 @@ KEYED_DELETE_SQL = """
 SELECT * FROM (""" + SNAPSHOT_READ_SQL + """) s
 WHERE NOT EXISTS (SELECT 1 FROM profile_updates u WHERE u.op = 'delete' AND u.name = s.name AND u.uid = s.uid)
 """
+PREDICATE_DELETE_SQL = """
+SELECT * FROM (""" + SNAPSHOT_READ_SQL + """)
+WHERE (name = 'name' OR update_time < '2025-03-10 00:00:00') IS NOT TRUE
+"""
+_AT = "(" + _LATEST.format(where="WHERE commit_ts <= TIMESTAMPTZ '{day} 00:00:00+00'") + ")"
+KEYED_TABLE_CHANGES_SQL = f"""
+SELECT coalesce(o.name, n.name) AS name, coalesce(o.uid, n.uid) AS uid,
+       CASE WHEN o.commit_id IS NULL THEN 'added' WHEN n.commit_id IS NULL THEN 'removed' ELSE 'altered' END AS change,
+       o.addr AS old_addr, o.update_time AS old_update_time, o.ts AS old_ts,
+       n.addr AS new_addr, n.update_time AS new_update_time, n.ts AS new_ts
+FROM {_AT.format(day="2025-03-10")} o FULL JOIN {_AT.format(day="2025-03-25")} n ON o.name = n.name AND o.uid = n.uid
+WHERE o.commit_id IS NULL OR n.commit_id IS NULL
+   OR (o.addr, o.update_time, o.ts) IS DISTINCT FROM (n.addr, n.update_time, n.ts)
+"""
+HISTORY_EXPIRY_SQL = """
+SELECT uid, name, addr, update_time, ts, commit_id, commit_ts, operation, app_id FROM profile_history
+WHERE commit_ts > TIMESTAMPTZ '2025-03-15 00:00:00+00'
+UNION ALL
+SELECT uid, name, addr, update_time, ts, commit_id, commit_ts, operation, app_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, uid ORDER BY commit_ts DESC, ts DESC) AS rn
+  FROM profile_history WHERE commit_ts <= TIMESTAMPTZ '2025-03-15 00:00:00+00')
+WHERE rn = 1 AND operation <> 'delete'
+"""
 APPENDS_BETWEEN_SQL = """
 SELECT batch_no, row_no, uid, name, addr, update_time, ts FROM profile_updates
 WHERE batch_no IN (SELECT DISTINCT batch_no FROM profile_updates ORDER BY batch_no LIMIT 3)

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowtide.operators import history as h
-from rowtide.session import materialize
+from rowtide.session import materialize, new_work_path
 
 
 def _data_columns(batches: DataFrame, exclude: Sequence[str | None]) -> list[str]:
@@ -78,6 +78,38 @@ def delete_from(
     materialize(rows, "history-deletes").write.mode("append").parquet(history_path)
 
 
+def delete_where(
+    spark: SparkSession,
+    history_path: str,
+    condition: Column,
+    record_key: str,
+    partition_field: str,
+    precombine: str,
+    data_columns: Sequence[str],
+    app_id: str | None = None,
+) -> None:
+    """Append one delete commit for the current records that meet ``condition``."""
+    rows = h.predicate_delete_commit(read_history(spark, history_path), condition, [partition_field, record_key],
+                                     precombine, list(data_columns), _app_id(spark, app_id))
+    materialize(rows, "history-deletes").write.mode("append").parquet(history_path)
+
+
+def expire_history(spark: SparkSession, table: str, instant: str | int, record_key: str, partition_field: str,
+                   precombine: str, location: str | None = None) -> None:
+    """Shorten the history in catalog table ``table`` up to ``instant``.
+
+    The shortened history is written whole to ``location``, a new folder (by
+    default in the shared work folder); only then does the table point to it.
+    Readers thus see the old history or the new one.  The old files stay for
+    the operator to remove.
+    """
+    location = location or new_work_path(spark, "expired-history")
+    shortened = h.expired(spark.table(table), instant, [partition_field, record_key], precombine)
+    shortened.write.parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
 def append_batches(
     spark: SparkSession,
     history_path: str,
