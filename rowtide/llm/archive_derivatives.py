@@ -3,12 +3,15 @@
 Each WARC ``response`` record gives a ``metadata`` record, with what the source
 said about itself, and a ``conversion`` record with the page's text.  Both name
 the source record in ``WARC-Refers-To`` and keep its target, date and digests, so
-a derivative can be traced to its source and checked against it.
+a derivative can be traced to its source and checked against it.  Bodies stored as
+they were sent, in chunks or compressed, are joined and unpacked first.
 
 Defined results: a null, empty or unreadable record gives one row of type
 ``unreadable`` and no record; records of other types give no rows; a response
 without a body, or with one that is not text, gives an empty conversion; repeated
-records give equal derivatives; other columns do not matter.
+records give equal derivatives; other columns do not matter.  A body that cannot be
+unpacked wholly gives the text before the fault, and its metadata record names the
+coding in ``undecoded``.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.llm.http_bodies import undo_codings
+
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg)\b[^>]*>.*?</\1\s*>|<(?:script|style)\b.*\Z|<[!?][^>]*>",
                      re.S | re.I)
 _BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
@@ -98,19 +103,22 @@ def derive(record: bytes | None) -> list[dict]:
         return []
     length = fields.get("content-length", "")
     block = block[:int(length)] if length.isdecimal() else block.removesuffix(b"\r\n\r\n")
-    http, body = split_head(block)
+    http, message = split_head(block)
     status = re.match(r"HTTP/\S+ (\d{3})", http[0])
     headers = parse_fields(http[1:])
     kind = headers.get("content-type", "text/html")
     is_text = re.match(r"text/|application/(xhtml|xml|json)", kind, re.I)
-    markup = _decode(body, kind) if is_text else ""
+    payload, faults = undo_codings(message, headers.get("transfer-encoding", ""))
+    body, more_faults = undo_codings(payload, headers.get("content-encoding", "")) if is_text else (b"", [])
+    markup = _decode(body, kind)
     plain = page_text(markup) if "ml" in kind.lower() else markup
     title = _TITLE.search(markup)
     source = fields["warc-record-id"]
-    payload_digest = fields.get("warc-payload-digest") or digest(body)
+    payload_digest = fields.get("warc-payload-digest") or digest(payload)
     about = {"source-payload-digest": payload_digest, "source-block-digest": fields.get("warc-block-digest", ""),
              "http-status": status[1] if status else "", **{f"http-header-{k}": v for k, v in headers.items()},
-             "title": " ".join(html.unescape(title[1]).split()) if title else "", "text-length": str(len(plain))}
+             "title": " ".join(html.unescape(title[1]).split()) if title else "", "text-length": str(len(plain)),
+             "undecoded": ", ".join(faults + more_faults)}
     out = []
     for record_type, content_type, content in (
             ("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in about.items() if v).encode()),

@@ -1,13 +1,19 @@
 """Archive derivatives of records made up for the test."""
 
-from rowtide.llm.archive_derivatives import derivatives, digest, page_text
+import gzip
+import zlib
+
+import pyarrow as pa
+import pytest
+
+from rowtide.llm.archive_derivatives import derivatives, derive, digest, page_text
 
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><p>One<br>two &lt;3</p>"
         "<script>var t='</p>';</script><b>th</b>ree</body>")
 
 
-def response(body: bytes, kind: str = "response") -> bytes:
-    http = b"HTTP/1.1 404 Not Found\r\nContent-Type: text/html\r\nX-Note: a\r\n b\r\n\r\n" + body
+def response(body: bytes, kind: str = "response", headers: str = "") -> bytes:
+    http = b"HTTP/1.1 404 Not Found\r\nContent-Type: text/html\r\nX-Note: a\r\n b\r\n" + headers.encode() + b"\r\n" + body
     return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://example.com/\r\n"
             f"WARC-Date: 2025-01-01T00:00:00Z\r\nWARC-Payload-Digest: sha1:ABC\r\nContent-Length: {len(http)}\r\n\r\n").encode() + http + b"\r\n\r\n"
 
@@ -30,3 +36,39 @@ def test_derivatives_link_to_their_source(spark):
         assert digest(block.removesuffix(b"\r\n\r\n")) == record.block_digest
     assert b"source-payload-digest: sha1:ABC" in bytes(about.record) and got[5, "conversion"].text == ""
     assert derivatives(spark.createDataFrame([], "page_id long, record binary"), "page_id").count() == 0
+
+
+def chunked(data: bytes) -> bytes:
+    parts = [data[i:i + 50] for i in range(0, len(data), 50)]
+    return b"".join(b"%x;note=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\nX-Trailer: a\r\n\r\n"
+
+
+def packed(data: bytes, codec: str) -> bytes:
+    with pa.CompressedOutputStream(out := pa.BufferOutputStream(), codec) as stream:
+        stream.write(data)
+    return out.getvalue().to_pybytes()
+
+
+WHOLE = PAGE.encode()
+HALVES = gzip.compress(WHOLE[:90]) + gzip.compress(WHOLE[90:])
+
+
+@pytest.mark.parametrize("headers, body", [
+    ("Transfer-Encoding: chunked", chunked(WHOLE)), ("Content-Encoding: gzip", gzip.compress(WHOLE)),
+    ("Content-Encoding: x-gzip\r\nTransfer-Encoding: Chunked", chunked(HALVES)), ("Transfer-Encoding: gzip, chunked", chunked(HALVES)),
+    ("Content-Encoding: deflate", zlib.compress(WHOLE)), ("Content-Encoding: deflate", zlib.compress(WHOLE, wbits=-15)),
+    ("Content-Encoding: br", packed(WHOLE, "brotli")), ("Content-Encoding: gzip, zstd", packed(gzip.compress(WHOLE), "zstd")),
+    # unpacked by whoever stored them, under the headers as sent
+    ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", WHOLE), ("Content-Encoding: br", WHOLE), ("Content-Encoding: utf-8", WHOLE)])
+def test_bodies_as_sent_give_the_text_of_the_page(headers, body):
+    about, text = derive(response(body, headers=headers + "\r\n"))
+    assert text["text"] == page_text(PAGE) and b"undecoded" not in about["record"]
+
+
+@pytest.mark.parametrize("coding, body, start", [  # damaged or unknown on purpose
+    ("gzip", gzip.compress(WHOLE)[:-30], "A & B\nOne"), ("gzip", gzip.compress(WHOLE)[:-8] + b"\0" * 8, page_text(PAGE)),
+    ("br", b"\x1f\x00\x01" * 9, ""), ("compress", b"\x1f\x9d\x90\x00\x01", "")])
+def test_bodies_that_cannot_be_unpacked_are_named(coding, body, start):
+    about, text = derive(response(body, headers=f"Content-Encoding: {coding}\r\n"))
+    assert text["text"].startswith(start) and bool(text["text"]) == bool(start)
+    assert f"undecoded: {coding}\r\n".encode() in about["record"]
