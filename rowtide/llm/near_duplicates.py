@@ -13,11 +13,13 @@ Two sets agree in each value with a chance equal to their similarity (Jaccard).
 3. Where a band still holds classes of different components, their signatures
    are compared directly, block by block.  Classes that look like one of another
    component meet once more with their full sets, and each reports one link per
-   component it belongs with.  So no link is lost because the smallest class of a
-   band happened to be a stranger, and no list of all pairs is made.
+   component it belongs with.  So links are found even where the smallest class of a
+   band happens to be a stranger, and no list of all pairs is made.
 
-With 24 bands of three values, a pair at the threshold of 0.75 shares no band
-once in about 100,000 times.
+A link goes missing if the pair shares no band, or if step 3 alone can find it and
+fewer than half of the 72 signature values agree.  Taking values as independent,
+one of the two happens to 3 in a million pairs at the threshold of 0.75, and to 4
+in 100 million at 0.80.
 
 Defined results: null and blank texts have an empty set and link with nothing;
 a text of fewer than five words is one shingle; rows repeating a document are
@@ -45,7 +47,7 @@ LEAST_PERCENT = 75
 BANDS, BAND_VALUES = 24, 3
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: Signatures agree at least this much before a pair is confirmed on full sets.
-LEAST_AGREEMENT = 0.6
+LEAST_AGREEMENT = 0.5
 #: Signatures that a block keeps in memory, on average.
 BLOCK_ROWS = 4096
 

@@ -90,6 +90,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_whose_signatures_agree_little_are_linked(spark):
+    draw = random.Random(1357)  # 77% alike, but only 42 of 72 signature values agree
+    words = [f"w{draw.randrange(10**6)}" for _ in range(120)]
+    other = [f"x{draw.randrange(10**6)}" if k in (15, 45, 75) else w for k, w in enumerate(words)]
+    pair = [" ".join(words), " ".join(other)]
+    first, second = near_duplicates.signatures(near_duplicates.shingle_sets(pair))
+    windows = [" ".join(words[k:k + 5]) for k in range(len(words) - 4)]
+    marks = near_duplicates.signatures(near_duplicates.shingle_sets(windows))
+    strangers = []  # each is the smallest document of a band that the pair shares
+    for k in range(0, len(first), near_duplicates.BAND_VALUES):
+        band = slice(k, k + near_duplicates.BAND_VALUES)
+        if (first[band] == second[band]).all():
+            strangers.append(" ".join(windows[(marks[:, c] == first[c]).argmax()] for c in range(band.start, band.stop)))
+            assert (near_duplicates.signatures(near_duplicates.shingle_sets(strangers[-1:]))[0, band] == first[band]).all()
+    texts = strangers + pair
+    assert strangers and brute_components(texts)[-1][2] == len(strangers)
+    assert sorted(map(tuple, near_duplicates.near_duplicates(documents(spark, texts)).collect())) == brute_components(texts)
+
+
 def test_word_hashes_ignore_ascii_case_and_place():
     hashes, offsets = word_hashes([None, "One two", "", "x one\ttwo ONE"])
     assert offsets.tolist() == [0, 0, 2, 2, 6]
