@@ -100,11 +100,11 @@ def round_pairs(sizes: np.ndarray, fractions: np.ndarray, random: np.random.Gene
     return out, held
 
 
-def _rounded(seed: int, last: bool):
+def _rounded(seed: int, last: bool, carried: list[str]):
     """Round one block's open documents; in the last round nothing stays open."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), *((c, "ascending") for c in carried)])
         source, block = table["source"][0].as_py(), table["block"][0].as_py()
         name = f"{seed} {block} {last} {source!r}".encode()
         random = np.random.default_rng([zlib.crc32(name), zlib.adler32(name)])
@@ -121,13 +121,15 @@ def _rounded(seed: int, last: bool):
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 5,
-                block_rows: int = BLOCK_ROWS) -> DataFrame:
+                block_rows: int = BLOCK_ROWS, row_column: str | None = None) -> DataFrame:
     """How often a mix takes each document: doc_id, source, size, source_size, target, copies.
 
-    ``docs`` needs doc_id, source and text.  The text is read once, to count its words.
+    ``docs`` needs doc_id, source and text.  The text is read once, to count its words.  ``row_column``
+    names a column of row numbers to keep, which tells rows apart that have no id or share one.
     """
+    carried = [row_column] if row_column else []
     sizes = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string"),
-                                    word_count(F.col("text")).alias("size")), "mix-sizes")
+                                    word_count(F.col("text")).alias("size"), *carried), "mix-sizes")
     blocks = max(1, -(-sizes.count() // block_rows))
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "of")
     often = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -139,8 +141,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     done = []
     while True:
         last = blocks == 1
-        step = rows.select("doc_id", "source", "size", "source_size", "target", "copies", "open", "block")
-        step = materialize(step.groupBy("source", "block").applyInArrow(_rounded(seed, last), _SCHEMA), "mix-round")
+        step = rows.select("doc_id", "source", "size", "source_size", "target", "copies", "open", "block", *carried)
+        step = materialize(step.groupBy("source", "block").applyInArrow(
+            _rounded(seed, last, carried), _SCHEMA + "".join(f", {c} long" for c in carried)), "mix-round")
         done.append(step.where("open = 0"))
         if last:
             break
@@ -155,9 +158,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as many times as the mix takes it.
 
-    Documents are told apart by doc_id; rows without an id are left out, as are those taken 0 times.
+    Rows are numbered and written first, so that those without an id, or with the same one, are taken
+    by their own count.
     """
-    taken = mix_sources(docs, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.sequence(F.lit(1), F.col("copies")).alias("_taken_copies"))
-    repeated = docs.join(taken, F.col("doc_id") == F.col("_taken_id"))
-    return repeated.withColumn("_taken_copy", F.explode("_taken_copies")).select(docs.columns)
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    taken = mix_sources(numbered, row_column="_row", **options).where("copies > 0").select(
+        "_row", F.sequence(F.lit(1), F.col("copies")).alias("_taken_copies"))
+    return numbered.join(taken, "_row").withColumn("_taken_copy", F.explode("_taken_copies")).select(docs.columns)

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -133,6 +134,19 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_rows_without_an_id_or_with_the_same_one(spark):
+    rows = [(i if i % 3 else None if i % 2 else 1, f"t{i} " + "w " * (i % 9), f"s{i % 3 % 2}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = Counter()
+    for r in mixing.mix_sources(docs).collect():
+        sizes[r.doc_id, r.source] += r.size * r.copies
+    mixed = mixing.mixed_documents(docs).collect()
+    taken = Counter()
+    for r in mixed:
+        taken[r.doc_id, r.source] += len(r.text.split())
+    assert taken == +sizes and max(Counter(r.text for r in mixed).values()) <= mixing.MOST_COPIES
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 0), (None, 500)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
