@@ -23,7 +23,8 @@ in 100 million at 0.80.
 
 Defined results: null and blank texts have an empty set and link with nothing;
 a text of fewer than five words is one shingle; rows repeating a document are
-each returned; a null ``doc_id`` has no component and is kept; an empty table
+each returned; rows that share a ``doc_id`` but not their text are compared each
+by its own text; a null ``doc_id`` has no component and is kept; an empty table
 gives an empty result.
 """
 
@@ -74,6 +75,11 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def set_name(s: np.ndarray) -> bytes | None:
+    """What tells a shingle set from all others; none for the empty set."""
+    return np.array([len(s), mix(s).sum(), mix(s ^ _SHIFTS[0]).sum()], np.uint64).tobytes() if len(s) else None
+
+
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, name of the set and signature of every document."""
     for batch in batches:
@@ -82,14 +88,11 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(group)
             full = [s for s in sets if len(s)]
             marks = iter(signatures(full) if full else ())
-            names, signs = [], []
-            for s in sets:
-                names.append(np.array([len(s), mix(s).sum(), mix(s ^ _SHIFTS[0]).sum()], np.uint64).tobytes() if len(s) else None)
-                signs.append(next(marks).tobytes() if len(s) else None)
+            signs = [next(marks).tobytes() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(done, len(group)), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(names, pa.binary()), pa.array(signs, pa.binary())],
-                names=["doc_id", "n_shingles", "name", "signature"])
+                [batch["row"].slice(done, len(group)), batch["doc_id"].slice(done, len(group)),
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_name, sets), pa.binary()), pa.array(signs, pa.binary())],
+                names=["row", "doc_id", "n_shingles", "name", "signature"])
             done += len(group)
 
 
@@ -107,12 +110,11 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        done = 0
         for group in chunks(batch["text"].to_pylist()):
-            sets = [s.view(np.int64) for s in shingle_sets(group)]
+            sets = shingle_sets(group)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(done, len(group)), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
-            done += len(group)
+                [pa.array(map(set_name, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                names=["name", "shingles"])
 
 
 class _Alike:
@@ -227,32 +229,48 @@ def _further_links(shared: DataFrame, classes: DataFrame, components: DataFrame,
     return meet(_band_blocks(alike, sets), _Linked, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (smallest doc_id it is linked to, directly or not), kept."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (row, doc_id, text): row, doc_id, n_shingles and ``first``, the doc_id and row that its component keeps.
+
+    A class goes by the number of its first row, as one doc_id may have several texts.
+    """
+    texts = docs.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = materialize(texts.mapInArrow(
-        _described, "doc_id long, n_shingles long, name binary, signature binary"), "signatures")
-    classes = materialize(described.where("name is not null and doc_id is not null").groupBy("name").agg(
-        F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "classes")
-    keys = (classes.select("id", "signature").mapInArrow(_band_keys, "id long, keys array<long>")
+        _described, "row long, doc_id long, n_shingles long, name binary, signature binary"), "signatures")
+    # rows without words form a class per doc_id, whose name is shorter than any set's
+    described = described.withColumn("name", F.when(F.col("doc_id").isNotNull(), F.coalesce(
+        "name", F.col("doc_id").cast("string").cast("binary"))))
+    classes = materialize(described.where("name is not null").groupBy("name").agg(
+        F.min(F.struct("doc_id", "row")).alias("first"), F.min("signature").alias("signature")).select(
+        "name", F.col("first.row").alias("id"), F.col("first.doc_id").alias("doc_id"), "signature"), "classes")
+    keys = (classes.where("signature is not null").select("id", "signature").mapInArrow(_band_keys, "id long, keys array<long>")
             .select("id", F.explode("keys").alias("key")))
     centres = keys.groupBy("key").agg(F.min("id").alias("centre"), F.count("*").alias("rows")).where("rows > 1")
     shared = materialize(keys.join(centres.select("key", "centre"), "key"), "bands")
-    wanted = shared.select("id").distinct()
-    sets = materialize(texts.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(
-        _sets, "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
+    wanted = classes.join(shared.select("id").distinct(), "id", "left_semi").select("id", "name", "doc_id")
+    sets = texts.join(wanted.select("doc_id"), "doc_id", "left_semi").select("text").mapInArrow(_sets, "name binary, shingles array<long>")
+    sets = materialize(sets.dropDuplicates(["name"]).join(wanted, "name").select("id", "shingles"), "sets")
     stars = materialize(_confirmed(shared.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")),
                                    sets), "links")
     first = materialize(component_ids(stars), "components")
     rest = materialize(_further_links(shared.select("key", "id"), classes, first, sets), "links")
     joined = component_ids(rest.unionByName(first.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
-    named = classes.join(joined, "id", "left").select("name", F.coalesce("component_id", "id").alias("component_id"))
-    component = F.coalesce("component_id", "doc_id")
-    return described.withColumn("name", F.when(F.col("doc_id").isNotNull(), F.col("name"))).join(named, "name", "left").select(
+    members = materialize(classes.select("id", "doc_id").join(joined, "id"), "components")
+    firsts = members.groupBy("component_id").agg(F.min(F.struct("doc_id", F.col("id").alias("row"))).alias("first"))
+    named = classes.join(members.join(firsts, "component_id").select("id", "first"), "id", "left").select(
+        "name", F.coalesce("first", F.struct("doc_id", F.col("id").alias("row"))).alias("first"))
+    return described.join(named, "name", "left").select("row", "doc_id", "n_shingles", "first")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id (smallest doc_id it is linked to, directly or not), kept."""
+    component = F.col("first.doc_id")
+    return _grouped(docs.withColumn("row", F.monotonically_increasing_id())).select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` less those whose document is linked to one with a smaller id."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    """One row of ``docs`` for each component, of its smallest id, and all rows without an id."""
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    dropped = _grouped(numbered.select(F.col("_row").alias("row"), "doc_id", "text")).where("row <> first.row")
+    return numbered.join(dropped.select(F.col("row").alias("_row")), "_row", "left_anti").select(docs.columns)

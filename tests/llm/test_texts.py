@@ -110,6 +110,16 @@ def test_near_duplicates_whose_signatures_agree_little_are_linked(spark):
     assert sorted(map(tuple, near_duplicates.near_duplicates(documents(spark, texts)).collect())) == brute_components(texts)
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    one, other = (" ".join(f"{c}{k}" for k in range(60)) for c in "ab")
+    rows = [(5, one), (5, one), (5, other), (3, other + " more"), (7, one + " more"), (8, " "), (8, None), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, near_duplicates.near_duplicates(docs).where("doc_id is not null").collect()))
+    assert found == [(3, 57, 3, True), (5, 56, 3, False), (5, 56, 5, True), (5, 56, 5, True), (7, 57, 5, False), (8, 0, 8, True), (8, 0, 8, True)]
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").strip()) for r in kept) == [(0, one), (0, one), (3, other + " more"), (5, one), (8, "")]
+
+
 def test_word_hashes_ignore_ascii_case_and_place():
     hashes, offsets = word_hashes([None, "One two", "", "x one\ttwo ONE"])
     assert offsets.tolist() == [0, 0, 2, 2, 6]
