@@ -32,10 +32,14 @@ def read_tokenizer(path: str) -> str:
 
 
 @functools.lru_cache(maxsize=4)
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer, without truncation or padding; loaded once per process."""
+def load_tokenizer(definition: str, special_as_text: bool = False) -> Tokenizer:
+    """The tokenizer, without truncation or padding; loaded once per process.
+
+    ``special_as_text`` encodes the strings of special tokens like any other text.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     model = Tokenizer.from_str(definition)
+    model.encode_special_tokens = special_as_text
     model.no_truncation()
     model.no_padding()
     return model
@@ -69,8 +73,8 @@ class PieceEncoder:
     which is several times faster.  All others take the full way.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = load_tokenizer(definition)
+    def __init__(self, definition: str, special_as_text: bool = False):
+        self.tokenizer = load_tokenizer(definition, special_as_text)
         self.model = self.tokenizer.model
         self.lowers = '"Lowercase"' in json.dumps(json.loads(definition)["normalizer"])
         self.letters = {ord(chr(b)): letter for b, letter in byte_letters().items()}

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import byte_pairs, mixing, near_duplicates, quality, token_counts, token_store, top_scores, toxicity, vector_links
+from rowtide.llm import (byte_pairs, exact_duplicates, mixing, near_duplicates, quality, spelling_variants, token_alignment,
+                         token_counts, token_store, top_scores, toxicity, vector_links)
 from rowtide.llm.labelled import held_out
 from rowtide.session import new_work_path, read_table
 
@@ -83,3 +84,19 @@ def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.transform("embedding", whole).alias("vector"))
     return top_scores.top_products(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents equal but for white space: the one that stays, and how many there are."""
+    return exact_duplicates.exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common its correspondences are."""
+    return token_alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                            _tokenizer("piece_bpe_32k.model"))
+
+
+def spelling_variant_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with their near words, and the frequent form that each is a variant of."""
+    return spelling_variants.spelling_variants(read_table(spark, tables_dir, "documents"))
