@@ -37,6 +37,7 @@ _TAG = re.compile(r"</?[a-zA-Z][^>]*>")
 _BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
 _LINES = re.compile(r" ?\n[\n ]*")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 _FIELDS = [("record_type", pa.string()), ("record_id", pa.string()), ("refers_to", pa.string()), ("target_uri", pa.string()),
@@ -64,9 +65,13 @@ def parse_fields(lines: list[str]) -> dict[str, str]:
 
 
 def split_head(data: bytes) -> tuple[list[str], bytes]:
-    """First lines of a record or message up to the empty line, and what follows."""
-    head, _, rest = data.partition(b"\r\n\r\n")
-    return head.decode("utf-8", "replace").split("\r\n"), rest
+    """First lines of a record or message up to the empty line, and what follows.
+
+    Lines end with CR LF, or with a bare LF, as some servers send them.
+    """
+    end = _HEAD_END.search(data)
+    head, rest = (data[:end.start()], data[end.end():]) if end else (data, b"")
+    return [line.removesuffix("\r") for line in head.decode("utf-8", "replace").split("\n")], rest
 
 
 def digest(data: bytes) -> str:

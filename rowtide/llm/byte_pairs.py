@@ -145,6 +145,12 @@ def load_pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
+@functools.lru_cache(maxsize=2)
+def _piece_ids(definition: str) -> PieceCache:
+    """Ids of pieces, remembered by the worker process."""
+    return PieceCache(load_pairs(definition).encode_pieces)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Every document's token ids, and the text they decode to: doc_id, ids, decoded.
 
@@ -154,7 +160,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_pairs(definition)
-        cache = PieceCache(model.encode_pieces)
+        cache = _piece_ids(definition)
         for batch in batches:
             done = 0
             for group in chunks(batch["text"].to_pylist()):
@@ -169,5 +175,5 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
                      pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
                 done += len(group)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text")).mapInArrow(
         run, "doc_id long, ids array<int>, decoded string")

@@ -38,7 +38,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, features: Call
     counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("label") == value).orderBy(order, "doc_id").limit(per_label) for value in (0, 1)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    sample = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
 
     def extract(batches):
         for batch in batches:
@@ -61,7 +61,7 @@ def score_column(score: Callable[[list], np.ndarray]) -> Callable[[Column], Colu
         parts = [score(group) for group in chunks(texts.to_pylist())]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
 
-    return scored
+    return lambda text: scored(F.make_valid_utf8(text))
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

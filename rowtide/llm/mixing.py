@@ -8,8 +8,10 @@ leaving the mass of the pair unchanged, until one of them is certain to be taken
 once more or not; the other meets the next document.  Each block of documents
 ends with at most one open document, and the open documents of blocks meet in
 ever larger blocks until one per source is left, which is rounded by its own
-fraction.  Large documents go first, so the last one is small, and a source's words
-miss its target by less than that document.
+fraction.  That document may be large, so each source's words are then settled: a few
+smaller documents, drawn at random within each class of sizes, are taken more or less
+often, the largest that fit first, until what the source misses is smaller than
+any document left to draw.
 
 Blocks hold a bounded number of documents whatever their source, so a source
 with a third of all documents is spread over many tasks.  Random choices depend
@@ -29,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.llm.rows import numbered, unused_name
 from rowtide.llm.words import WORD_PATTERN
 from rowtide.session import materialize
 
@@ -40,8 +43,11 @@ MOST_COPIES = 3
 BLOCK_ROWS = 1 << 14
 #: Open documents of so many blocks meet in the next round.
 FAN_IN = 32
+#: Documents of each source and class of sizes (powers of two) that can settle what the source misses.
+SETTLING_ROWS = 64
 
-_SCHEMA = "doc_id long, source string, size long, source_size long, target double, copies int, open double, block long"
+_COLUMNS = ["row", "doc_id", "source", "size", "source_size", "target", "copies", "open", "block"]
+_SCHEMA = "row long, doc_id long, source string, size long, source_size long, target double, copies int, open double, block long"
 
 
 def word_count(text: Column) -> Column:
@@ -100,11 +106,11 @@ def round_pairs(sizes: np.ndarray, fractions: np.ndarray, random: np.random.Gene
     return out, held
 
 
-def _rounded(seed: int, last: bool, carried: list[str]):
+def _rounded(seed: int, last: bool):
     """Round one block's open documents; in the last round nothing stays open."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), *((c, "ascending") for c in carried)])
+        table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), ("row", "ascending")])
         source, block = table["source"][0].as_py(), table["block"][0].as_py()
         name = f"{seed} {block} {last} {source!r}".encode()
         random = np.random.default_rng([zlib.crc32(name), zlib.adler32(name)])
@@ -120,6 +126,43 @@ def _rounded(seed: int, last: bool, carried: list[str]):
     return run
 
 
+def _settle(table: pa.Table) -> pa.Table:
+    """Choose documents of one source to take more or less often, so that it meets its target.
+
+    All documents get one copy more, or less, before any gets a second.
+    """
+    table = table.sort_by([("size", "descending"), ("draw", "ascending"), ("row", "ascending")])
+    missing, sizes, room = table["missing"][0].as_py(), table["size"].to_pylist(), table["room"].to_pylist()
+    left, changes = abs(missing), [0] * len(sizes)
+    for time in range(max(room)):
+        for i, size in enumerate(sizes):
+            if room[i] > time and size <= left:
+                left -= size
+                changes[i] += 1
+    last = min((i for i in range(len(sizes)) if room[i] > changes[i]), key=lambda i: abs(left - sizes[i]), default=None)
+    if last is not None and abs(left - sizes[last]) < left:
+        changes[last] += 1
+    return pa.table({"row": table["row"], "change": pa.array([c if missing > 0 else -c for c in changes], pa.int32())})
+
+
+def _settled(rows: DataFrame, most: int, seed: int) -> DataFrame:
+    """Correct the copies of a few documents, so that every source comes as near to its target as they allow."""
+    rows = materialize(rows, "mix-rounded")
+    missing = rows.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing"))
+    fits = (F.col("size") > 0) & (F.col("size") < 2 * F.abs("missing"))
+    room = F.when(F.col("missing") > 0, most - F.col("copies")).otherwise(F.col("copies"))
+    size_class = F.floor(F.log2("size"))
+    some = Window.partitionBy("source", "class").orderBy("draw", "doc_id", "row")
+    drawn = (rows.join(F.broadcast(missing.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
+             .where(fits & (room > 0))
+             .select("row", "doc_id", "source", "size", "missing", room.alias("room"), size_class.alias("class"),
+                     F.xxhash64(F.lit(seed), "doc_id", "size").alias("draw"))
+             .withColumn("place", F.row_number().over(some)).where(F.col("place") <= SETTLING_ROWS))
+    changes = drawn.drop("doc_id", "class", "place").groupBy("source").applyInArrow(_settle, "row long, change int")
+    return (rows.join(changes, "row", "left")
+            .withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0))).drop("change"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 5,
                 block_rows: int = BLOCK_ROWS, row_column: str | None = None) -> DataFrame:
     """How often a mix takes each document: doc_id, source, size, source_size, target, copies.
@@ -127,9 +170,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     ``docs`` needs doc_id, source and text.  The text is read once, to count its words.  ``row_column``
     names a column of row numbers to keep, which tells rows apart that have no id or share one.
     """
-    carried = [row_column] if row_column else []
-    sizes = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string"),
-                                    word_count(F.col("text")).alias("size"), *carried), "mix-sizes")
+    row = F.col(row_column) if row_column else F.monotonically_increasing_id()
+    sizes = materialize(docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                                    F.col("source").cast("string").alias("source"),
+                                    word_count(F.make_valid_utf8("text")).alias("size")), "mix-sizes")
     blocks = max(1, -(-sizes.count() // block_rows))
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "of")
     often = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -137,13 +181,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
             .withColumn("often", F.when(F.col("size") > 0, often).otherwise(0.0))
             .withColumn("copies", F.floor("often").cast("int"))
             .withColumn("open", F.col("often") - F.floor("often"))
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))))
+            .withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), F.lit(blocks))))
     done = []
     while True:
         last = blocks == 1
-        step = rows.select("doc_id", "source", "size", "source_size", "target", "copies", "open", "block", *carried)
-        step = materialize(step.groupBy("source", "block").applyInArrow(
-            _rounded(seed, last, carried), _SCHEMA + "".join(f", {c} long" for c in carried)), "mix-round")
+        step = rows.select(_COLUMNS).groupBy("source", "block").applyInArrow(_rounded(seed, last), _SCHEMA)
+        step = materialize(step, "mix-round")
         done.append(step.where("open = 0"))
         if last:
             break
@@ -152,16 +195,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.drop("open", "block")
+    out = _settled(out.drop("open", "block"), most, seed)
+    return out.withColumnRenamed("row", row_column) if row_column else out.drop("row")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, stored: bool = False, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as many times as the mix takes it.
 
-    Rows are numbered and written first, so that those without an id, or with the same one, are taken
-    by their own count.
+    Rows are numbered, so that those without an id, or with the same one, are taken by their own count.
+    ``stored`` is that of :func:`rowtide.llm.rows.numbered`.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    taken = mix_sources(numbered, row_column="_row", **options).where("copies > 0").select(
-        "_row", F.sequence(F.lit(1), F.col("copies")).alias("_taken_copies"))
-    return numbered.join(taken, "_row").withColumn("_taken_copy", F.explode("_taken_copies")).select(docs.columns)
+    row, times = unused_name("row", docs.columns), unused_name("times", docs.columns)
+    rows = numbered(docs, row, stored)
+    taken = mix_sources(rows.select("doc_id", "source", "text", row), row_column=row, **options).where("copies > 0")
+    taken = taken.select(F.col(row), F.sequence(F.lit(1), F.col("copies")).alias(times))
+    return rows.join(taken, row).withColumn(times, F.explode(times)).drop(row, times)

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.blocks import meet
 from rowtide.llm.components import component_ids
+from rowtide.llm.rows import numbered, unused_name
 from rowtide.llm.words import chunks, mix, shingles, word_hashes
 from rowtide.session import materialize
 
@@ -97,7 +98,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One key per band of each signature; a band mixes minima and maxima."""
+    """One key per band of each signature; a band holds minima or maxima."""
     for batch in batches:
         values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, BANDS * BAND_VALUES)
         keys = np.zeros((len(values), BANDS), np.uint64)
@@ -234,7 +235,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     A class goes by the number of its first row, as one doc_id may have several texts.
     """
-    texts = docs.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select("row", F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
     described = materialize(texts.mapInArrow(
         _described, "row long, doc_id long, n_shingles long, name binary, signature binary"), "signatures")
     # rows without words form a class per doc_id, whose name is shorter than any set's
@@ -265,12 +266,16 @@ def _grouped(docs: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest doc_id it is linked to, directly or not), kept."""
     component = F.col("first.doc_id")
-    return _grouped(docs.withColumn("row", F.monotonically_increasing_id())).select(
+    return _grouped(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")).select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each component, of its smallest id, and all rows without an id."""
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    dropped = _grouped(numbered.select(F.col("_row").alias("row"), "doc_id", "text")).where("row <> first.row")
-    return numbered.join(dropped.select(F.col("row").alias("_row")), "_row", "left_anti").select(docs.columns)
+def without_near_duplicates(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """One row of ``docs`` for each component, of its smallest id, and all rows without an id.
+
+    ``stored`` is that of :func:`rowtide.llm.rows.numbered`.
+    """
+    row = unused_name("row", docs.columns)
+    rows = numbered(docs, row, stored)
+    dropped = _grouped(rows.select(F.col(row).alias("row"), "doc_id", "text")).where("row <> first.row")
+    return rows.join(dropped.select(F.col("row").alias(row)), row, "left_anti").drop(row)

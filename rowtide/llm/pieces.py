@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 #: Characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: New pieces that a worker's cache holds before it starts afresh.
-CACHE_PIECES = 600_000
+#: Pieces that one of the two generations of a worker's cache holds.
+CACHE_PIECES = 500_000
 #: Longer pieces are rare and are not kept.
 CACHED_CHARS = 64
 
@@ -70,7 +70,8 @@ class PieceEncoder:
 
     Most unseen pieces are one word, perhaps with closing punctuation.  For these the tokenizer's own
     normalising and splitting would change nothing but the case, so they go straight to its merge model,
-    which is several times faster.  All others take the full way.
+    which is several times faster.  All others take the full way.  Words are remembered without their
+    closing punctuation, and without their case where the tokenizer drops it.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False):
@@ -79,6 +80,7 @@ class PieceEncoder:
         self.lowers = '"Lowercase"' in json.dumps(json.loads(definition)["normalizer"])
         self.letters = {ord(chr(b)): letter for b, letter in byte_letters().items()}
         self.closings: dict[str, list[int]] = {"": []}
+        self.words: dict[str, list[int]] = {}
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         out, rest = [], []
@@ -94,9 +96,13 @@ class PieceEncoder:
                 continue
             if closing not in self.closings:
                 self.closings[closing] = self._full([closing])[0]
-            if core is not word or not core.isascii():
-                core = core.encode().decode("latin-1").translate(self.letters)
-            out.append([token.id for token in self.model.tokenize(core)] + self.closings[closing])
+            ids = self.words.get(core)
+            if ids is None:
+                if len(self.words) >= CACHE_PIECES:
+                    self.words.clear()
+                letters = core if core is word and core.isascii() else core.encode().decode("latin-1").translate(self.letters)
+                ids = self.words[core] = [token.id for token in self.model.tokenize(letters)]
+            out.append(ids + self.closings[closing])
         for (place, _), ids in zip(rest, self._full([piece for _, piece in rest]), strict=True):
             out[place] = ids
         return out
@@ -106,24 +112,29 @@ class PieceEncoder:
 
 
 class PieceCache:
-    """What ``work`` answers about pieces, asked once per piece while the cache has room.
+    """What ``work`` answers about pieces, remembered in two generations.
 
-    ``known`` holds answers that are never dropped.
+    A full generation becomes the older one, and pieces that are met again return to the new one, so
+    frequent pieces stay.  ``known`` holds answers that are never dropped.  Keep a cache in the worker
+    process, so that later tasks find it filled.
     """
 
     def __init__(self, work: Callable[[list[str]], list[Any]], known: dict[str, Any] | None = None):
         self.work, self.known = work, known or {}
-        self.table = dict(self.known)
+        self.table, self.older = dict(self.known), {}
 
     def look_up(self, pieces: list[str]) -> list[Any]:
         table = self.table
         missing = set(pieces).difference(table)
         if missing and len(table) > CACHE_PIECES + len(self.known):
-            table = self.table = dict(self.known)
+            self.older, self.table = table, dict(self.known)
+            table = self.table
             missing = set(pieces).difference(table)
         if not missing:
             return list(map(table.__getitem__, pieces))
-        asked = list(missing)
+        older = self.older
+        table.update([(piece, older[piece]) for piece in missing if piece in older])
+        asked = [piece for piece in missing if piece not in table]
         table.update(zip(asked, self.work(asked), strict=True))
         answers = list(map(table.__getitem__, pieces))
         for piece in asked:

@@ -16,6 +16,7 @@ are counted each; other columns do not matter.
 
 from __future__ import annotations
 
+import functools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -48,11 +49,19 @@ def frequent_pieces(docs: DataFrame, size: int = TABLE_PIECES, per_task: int = T
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in best], pa.string()),
                                           pa.array([n for _, n in best], pa.int64())], names=["piece", "n"])
 
-    ranked = (docs.select("text").mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    ranked = (docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "piece").limit(size))
     return [r["piece"] for r in ranked.select("piece").collect()]
 
 
+@functools.lru_cache(maxsize=2)
+def _lengths(definition: str, frequent: str, sizes: bytes) -> tuple[PieceCache, dict[str, int]]:
+    """Token counts of pieces, remembered by the worker process; and the special tokens."""
+    known = {piece: n for piece, n in zip(frequent.split("\0"), sizes, strict=False) if n < 255}
+    encoder = PieceEncoder(definition)
+    return PieceCache(lambda pieces: list(map(len, encoder.encode(pieces))), known), special_tokens(encoder.tokenizer)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, token_limit: int = TOKEN_LIMIT, id_column: str = "doc_id") -> DataFrame:
     """Size of every text: the id, n_bytes, n_tokens, over_limit.
 
@@ -64,11 +73,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, token_limit: int = TOKEN_LIMIT
     table = docs.sparkSession.sparkContext.broadcast(("\0".join(frequent), bytes(min(n, 255) for n in lengths)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, sizes = table.value
-        known = {w: n for w, n in zip(words.split("\0"), sizes, strict=False) if n < 255}
-        encoder = PieceEncoder(definition)
-        cache = PieceCache(lambda pieces: list(map(len, encoder.encode(pieces))), known)
-        marks = special_tokens(encoder.tokenizer)
+        cache, marks = _lengths(definition, *table.value)
         for batch in batches:
             found, sizes = [], []
             for text in batch["text"].to_pylist():
@@ -78,7 +83,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, token_limit: int = TOKEN_LIMIT
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(found, pa.int64())],
                                              names=["id", "n_bytes", "n_tokens"])
 
-    counted = docs.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.make_valid_utf8("text").alias("text"))
+    counted = texts.mapInArrow(
         count, "id long, n_bytes long, n_tokens long")
     return counted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens",
                           (F.col("n_tokens") > token_limit).alias("over_limit"))

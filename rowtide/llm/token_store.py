@@ -20,6 +20,7 @@ gives an empty store.
 
 from __future__ import annotations
 
+import functools
 from array import array
 from collections.abc import Iterator
 
@@ -91,6 +92,14 @@ class Codes:
         return out
 
 
+@functools.lru_cache(maxsize=2)
+def _word_tokens(definition: str) -> tuple[PieceCache, dict[str, int]]:
+    """Tokens of single words, remembered by the worker process; and the special tokens."""
+    encoder = PieceEncoder(definition)
+    return (PieceCache(lambda words: [array("I", ids).tobytes() for ids in encoder.encode(words)]),
+            special_tokens(encoder.tokenizer))
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
     """Encode every text, add ``end_id`` after each document, and write the store to ``path``.
 
@@ -100,9 +109,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
     definition = read_tokenizer(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(definition)
-        marks = special_tokens(encoder.tokenizer)
-        cache = PieceCache(lambda words: [array("I", ids).tobytes() for ids in encoder.encode(words)])
+        cache, marks = _word_tokens(definition)
         part, number, before = TaskContext.get().partitionId(), 0, 0
         end = np.array([end_id], "<u4").tobytes()
         names, sizes, tokens, waiting = [], [], [], 0
@@ -128,8 +135,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
         if names:
             yield segment()
 
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-               .sortWithinPartitions("doc_id"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(pack, _SCHEMA).write.option("compression", "none").parquet(path)
 
 
