@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before kept, and the
 folder of tables; it returns documents with the same columns, the last one their
-tokens.  ``run`` writes every stage's result as Parquet in the shared work folder
+tokens.  The documents must be read from files and at most filtered.  ``run`` writes every stage's result as Parquet in the shared work folder
 and reads it again, so a lost executor never costs more than one stage.
 """
 
@@ -31,12 +31,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, stored=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, stored=True)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
