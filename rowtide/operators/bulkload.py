@@ -11,6 +11,7 @@ task by id before being expanded to cells, then sorted inside the task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -225,3 +226,64 @@ def positions_within(df: DataFrame, group: str, order: Sequence[str]) -> DataFra
     joined = numbered.join(offsets, ["_pid", group])
     position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
     return joined.select(*df.columns, position.cast("bigint").alias("position"))
+
+
+def even_file_borders(lines: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+    """Where to cut every bucket's sorted cells, so that all load files have about the same size.
+
+    ``lines`` has bucket, row_key and line_id, unique per line, and each line gives one cell per column.
+    Cells order by row key, qualifier and line id, so a row key, and even one cell repeated many times,
+    can span files.  About ``files`` are made: every bucket's last one may be partly filled.  One row
+    per bucket: bucket, first_file (files of all buckets before), files, and ``borders``, the first cell
+    of each file but the bucket's first.  Only the borders themselves reach the driver.
+    """
+    qualifiers = sorted(columns)
+    width = len(qualifiers)
+    placed = positions_within(lines.select("bucket", "row_key", "line_id"), "bucket", ["row_key", "line_id"])
+    keys = placed.groupBy("bucket", "row_key").agg((F.min("position") - 1).alias("first"), F.count(F.lit(1)).alias("lines"))
+    sizes = {r["bucket"]: r["lines"] * width for r in keys.groupBy("bucket").agg(F.sum("lines").alias("lines")).collect()}
+    share = max(sum(sizes.values()) / files, 1)
+    plan = [(bucket, math.ceil(cells / share), cells) for bucket, cells in sorted(sizes.items())]
+    starts = [(bucket, -(-number * cells // count)) for bucket, count, cells in plan for number in range(1, count)]
+    spark = lines.sparkSession
+    wanted = spark.createDataFrame(starts, "bucket int, start long")
+    inside = (F.col("start") >= F.col("first") * width) & (F.col("start") < (F.col("first") + F.col("lines")) * width)
+    place = F.col("start") - F.col("first") * width
+    found = (keys.withColumnRenamed("bucket", "of").join(F.broadcast(wanted), (F.col("of") == F.col("bucket")) & inside)
+             .select("bucket", (F.col("first") + place % F.col("lines") + 1).alias("position"),
+                     F.element_at(F.array(*map(F.lit, qualifiers)), (F.floor(place / F.col("lines")) + 1).cast("int")).alias("qualifier")))
+    cells = placed.join(F.broadcast(found), ["bucket", "position"]).select("bucket", "row_key", "qualifier", "line_id").collect()
+    first, rows = 0, []
+    for bucket, count, _ in plan:
+        rows.append((bucket, first, count, sorted(tuple(c)[1:] for c in cells if c["bucket"] == bucket)))
+        first += count
+    return spark.createDataFrame(
+        rows, "bucket int, first_file int, files int, borders array<struct<row_key:string,qualifier:string,line_id:bigint>>")
+
+
+def write_even_files(lines: DataFrame, columns: Sequence[str], family: str, null_marker: str, path: str, files: int) -> None:
+    """Replace ``path`` with the cells of ``lines`` as about ``files`` sorted files of even size.
+
+    ``lines`` has the columns, bucket, row_key and line_id, and must give the same rows whenever it is
+    read.  A line travels once to each file that takes cells of it, which is one file unless its row key
+    holds a good part of one.  Files lie in folders by bucket and file number.
+    """
+    cuts = materialize(even_file_borders(lines, columns, files), "borders")
+    total = cuts.agg(F.coalesce(F.sum("files"), F.lit(1))).first()[0]
+
+    def file_of(qualifier: Column) -> Column:
+        cell = F.struct("row_key", qualifier.alias("qualifier"), "line_id")
+        return F.size(F.filter("borders", lambda border: border <= cell))
+
+    qualifiers = sorted(columns)
+    spread_over = F.sequence(file_of(F.lit(qualifiers[0])), file_of(F.lit(qualifiers[-1])))
+    routed = (lines.join(F.broadcast(cuts), "bucket").withColumn("file_no", F.explode(spread_over))
+              .withColumn("task", F.col("first_file") + F.col("file_no")).drop("first_file", "files", "borders"))
+    types = dict(lines.dtypes)
+    cells = F.array(*[F.struct(F.lit(c).alias("qualifier"), F.coalesce(value_text(F.col(c), types[c]), F.lit(null_marker)).alias("value"))
+                      for c in qualifiers])
+    own = F.filter(cells, lambda cell: file_of(cell["qualifier"]) == F.col("file_no"))
+    held = (routed.repartitionById(total, F.col("task")).join(F.broadcast(cuts), "bucket")
+            .select("row_key", F.lit(family).alias("family"), "bucket", "file_no", F.inline(own)))
+    (held.sortWithinPartitions("bucket", "file_no", "row_key", "qualifier").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("bucket", "file_no").parquet(path))

@@ -21,7 +21,7 @@ from rowtide.functions.values import NULL_MARKER
 from rowtide.operators import bulkload as bl
 from rowtide.operators.cells import DEFAULT_FAMILY, fold_cells
 from rowtide.plans import cdc
-from rowtide.session import new_work_path, read_table
+from rowtide.session import materialize, new_work_path, read_table
 from rowtide.sources.catalog import catalog_scan as scan_table
 
 CUSTOMER_CONFIG = "crm_customer"
@@ -33,6 +33,7 @@ MEMBER_BUCKETS = 10
 # Null marker of table loads; file loads use the backslash-N marker.
 TABLE_NULL_MARKER = "NULL"
 MEMBER_JSON_FIELDS = ["id", "name", "age", "phone", "tel", "city"]
+MEMBER_MESSAGE_FIELDS = [*MEMBER_JSON_FIELDS, "create_date"]
 MEMBER_TOPIC = "crm.member"
 # Fields that key a member message (top-level fields of its JSON).
 MEMBER_MESSAGE_KEY = ["id", "create_date"]
@@ -62,6 +63,45 @@ def parse_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.parse_delimited(extract_lines(spark, tables_dir), columns, keep=["file_name", "line_no"])
 
 
+def _load_columns(config: DataFrame, config_name: str, id_columns: Sequence[str],
+                  declared_order: bool) -> tuple[list[str], list[str]]:
+    """Columns and id columns of a load, checked before anything is written."""
+    columns = bl.config_columns(config, config_name, declared_order)
+    ids = [c.upper() for c in id_columns]
+    unknown = [c for c in ids if c not in columns]
+    if unknown or not ids:
+        raise bl.ConfigError(f"unknown id columns {unknown or id_columns} for {config_name!r}")
+    return columns, ids
+
+
+def load_lines_evenly(
+    lines: DataFrame,
+    config: DataFrame,
+    config_name: str,
+    id_columns: Sequence[str],
+    target: str,
+    regions: int = REGIONS,
+    files: int = REGIONS * SPLITS_PER_REGION,
+    null_marker: str = NULL_MARKER,
+    family: str = DEFAULT_FAMILY,
+    separator: str = bl.DEFAULT_SEPARATOR,
+    rejects: str | None = None,
+    declared_order: bool = False,
+) -> None:
+    """Like :func:`load_lines`, with files of even size however the lines spread over row keys.
+
+    The lines are parsed and keyed once and written, so that counting and loading see the same keys, also
+    the random ones of lines without an id.  Files are then cut by counted cells, not by key range.
+    """
+    columns, ids = _load_columns(config, config_name, id_columns, declared_order)
+    parsed = bl.parse_delimited(lines, columns, separator, keep=[c for c in lines.columns if c != "line"])
+    key = F.when(F.col("reject_reason").isNull(), salted_row_key(typed_key(parsed, ids)))
+    staged = materialize(parsed.select("*", key.alias("row_key"), F.monotonically_increasing_id().alias("line_id")), "parsed")
+    staged.where(F.col("reject_reason").isNotNull()).drop("row_key", "line_id").write.mode("overwrite").parquet(rejects or f"{target}_rejects")
+    good = staged.where(F.col("reject_reason").isNull()).select(*columns, "row_key", "line_id", key_range(F.col("row_key"), regions).alias("bucket"))
+    bl.write_even_files(good, columns, family, null_marker, target, files)
+
+
 def load_lines(
     lines: DataFrame,
     config: DataFrame,
@@ -85,11 +125,7 @@ def load_lines(
     loaded.  The files are partitioned by region, and each region is cut into
     ``splits`` sorted, disjoint key ranges.
     """
-    columns = bl.config_columns(config, config_name, declared_order)
-    ids = [c.upper() for c in id_columns]
-    unknown = [c for c in ids if c not in columns]
-    if unknown or not ids:
-        raise bl.ConfigError(f"unknown id columns {unknown or id_columns} for {config_name!r}")
+    columns, ids = _load_columns(config, config_name, id_columns, declared_order)
     keep = [c for c in lines.columns if c != "line"]
     parsed = bl.parse_delimited(lines, columns, separator, keep=keep)
     rejected = parsed.where(F.col("reject_reason").isNotNull())
@@ -147,6 +183,13 @@ def bulk_load_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.read_cells(target, spark)
 
 
+def skewed_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every export line into sorted files of even size and read the cells back with their file's number."""
+    target = new_work_path(spark, "even-files")
+    load_lines_evenly(extract_lines(spark, tables_dir), export_config(spark, tables_dir), CUSTOMER_CONFIG, CUSTOMER_ID, target)
+    return spark.read.parquet(target).select(*bl.CELL_COLUMNS, "file_no")
+
+
 def bulk_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the file load twice on one target: the target holds one load's cells."""
     target = new_work_path(spark, "bulk-rerun")
@@ -249,7 +292,7 @@ def keyed_record_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(
         F.lit(MEMBER_TOPIC).alias("topic"),
         F.encode(key, "UTF-8").alias("key"),
-        F.encode(row_json(MEMBER_JSON_FIELDS), "UTF-8").alias("value"),
+        F.encode(row_json(MEMBER_MESSAGE_FIELDS), "UTF-8").alias("value"),
     )
 
 
