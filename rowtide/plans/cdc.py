@@ -52,6 +52,14 @@ def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_records(spark, table_path(tables_dir, "change_log")), *RECORD_ID)
 
 
+def undisturbed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored change records as they are scanned, for folds that replays do not change.
+
+    Decoding and the first half of the fold then run in the scan's own tasks, and only folded rows are shuffled.
+    """
+    return read_records(spark, table_path(tables_dir, "change_log"))
+
+
 def decoded_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_changes(distinct_records(change_log(spark, tables_dir)), KEY_FIELDS)
 
@@ -67,9 +75,8 @@ def rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_cells(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    raw = change_log(spark, tables_dir).where(F.col("topic") == F.lit(CUSTOMER_TOPIC))
-    if distinct:
-        raw = distinct_records(raw)
+    log = distinct_records(change_log(spark, tables_dir)) if distinct else undisturbed_log(spark, tables_dir)
+    raw = log.where(F.col("topic") == F.lit(CUSTOMER_TOPIC))
     changes = accepted_changes(decode_changes(raw, KEY_FIELDS))
     return cell_mutations(changes)
 
@@ -85,13 +92,13 @@ def topic_state(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     Replays need no removal here: the fold keeps one value per cell and a
     replay carries the same value and seq, so the only shuffle is the fold's.
     """
-    raw = change_log(spark, tables_dir).where(F.col("topic") == F.lit(topic))
+    raw = undisturbed_log(spark, tables_dir).where(F.col("topic") == F.lit(topic))
     return fold_cells(cell_mutations(accepted_changes(decode_changes(raw, KEY_FIELDS))))
 
 
 def wide_row_state_at_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer wide-row table as of a log position, for point-in-time checks and recovery."""
-    raw = change_log(spark, tables_dir).where(F.col("topic") == F.lit(CUSTOMER_TOPIC))
+    raw = undisturbed_log(spark, tables_dir).where(F.col("topic") == F.lit(CUSTOMER_TOPIC))
     return state_at_position(accepted_changes(decode_changes(raw, KEY_FIELDS)), RECOVERY_POSITION)
 
 
@@ -121,15 +128,14 @@ def composite_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blank_to_sentinel_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct image value with the text it is stored as."""
-    changes = accepted_changes(decode_changes(change_log(spark, tables_dir), KEY_FIELDS))
+    changes = accepted_changes(decode_changes(undisturbed_log(spark, tables_dir), KEY_FIELDS))
     values = changes.select(F.explode(F.map_values("image")).alias("value")).distinct()
     return values.select("value", blank_to_sentinel(F.col("value")).alias("stored"))
 
 
 def customer_actions(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    raw = change_log(spark, tables_dir).where(F.col("topic") == F.lit(CUSTOMER_TOPIC))
-    if distinct:
-        raw = distinct_records(raw)
+    log = distinct_records(change_log(spark, tables_dir)) if distinct else undisturbed_log(spark, tables_dir)
+    raw = log.where(F.col("topic") == F.lit(CUSTOMER_TOPIC))
     changes = accepted_changes(decode_changes(raw, KEY_FIELDS))
     return document_actions(changes, CUSTOMER_INDEX, CUSTOMER_DOC_FIELDS)
 

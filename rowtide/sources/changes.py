@@ -99,6 +99,12 @@ def start_offsets(records: DataFrame, start_ms: int) -> DataFrame:
     )
 
 
+def before_timestamp(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records that :func:`from_timestamp` leaves out: all of a partition without a start offset."""
+    joined = records.join(F.broadcast(starts), ["topic", "partition"], "left")
+    return joined.where(F.col("start_offset").isNull() | (F.col("offset") < F.col("start_offset"))).select(*RAW_COLUMNS)
+
+
 def from_timestamp(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset, later stamps before start included.
 

@@ -72,7 +72,7 @@ def test_values_must_be_one_strict_json_object(spark, broken):
     assert got == {0: ("1.50", None), 1: ("aé", None), 2: (None, "malformed")}
 
 
-def test_a_stream_of_records_is_replicated_and_a_second_checkpoint_refused(spark):
+def test_a_stream_of_records_is_replicated_and_documents_refuse_a_second_checkpoint(spark):
     root = new_work_path(spark, "given-stream")
     value = '{"op_type":"I","pos":"1","after":{"ID":1,"A":"x"}}'
     raw = spark.createDataFrame([("t", 0, 1, value.encode(), b"1")], "topic string, partition int, offset long, value binary, key binary")
@@ -82,5 +82,7 @@ def test_a_stream_of_records_is_replicated_and_a_second_checkpoint_refused(spark
     for _ in range(2):
         rep.replicate(spark, stream, {"t": ["ID"]}, f"{root}/one", cells=sink, available_now=True).awaitTermination()
     assert {r.qualifier for r in rep.read_wide_rows(spark, sink.target).collect()} == {"ID", "A", "EXTEND_DEL_FLAG"}
+    documents = rep.DocumentSink(folder=f"{root}/index", index="made_up", fields=["A"])
+    rep.replicate(spark, stream, {"t": ["ID"]}, f"{root}/two", documents=documents, available_now=True).awaitTermination()
     with pytest.raises(ValueError, match="another checkpoint"):
-        rep.replicate(spark, stream, {"t": ["ID"]}, f"{root}/two", cells=sink, available_now=True)
+        rep.replicate(spark, stream, {"t": ["ID"]}, f"{root}/three", documents=documents, available_now=True)

@@ -124,16 +124,21 @@ def test_compaction_supersedes_batches_and_is_idempotent(spark):
     changes = accepted_changes(decode_changes(raw, cdc.KEY_FIELDS))
     batched = changes.withColumn("batch_id", F.pmod(F.col("offset"), F.lit(6)).cast("int"))
     target = new_work_path(spark, "compaction-test")
-    cells = fold_cells(cell_mutations(batched, keep=["batch_id"]), by=["batch_id"])
-    cells.where(F.col("batch_id") < 4).write.partitionBy("batch_id").parquet(f"{target}/{rep.CELLS}")
+    cells = fold_cells(cell_mutations(batched, keep=["batch_id"]), by=["batch_id"]).persist()
+
+    def write(batches):
+        for batch in batches:
+            cells.where(F.col("batch_id") == batch).drop("batch_id").write.parquet(rep.batch_folder(target, rep.CELLS, batch, "r1"))
+
+    write(range(4))
     whole = {tuple(r) for r in cdc.wide_row_state(spark, folder).collect()}
     first = {tuple(r) for r in rep.compact(spark, target).collect()}
     assert {tuple(r) for r in rep.compact(spark, target).collect()} == first
-    cells.where(F.col("batch_id") >= 4).write.mode("append").partitionBy("batch_id").parquet(f"{target}/{rep.CELLS}")
+    write(range(4, 6))
     assert {tuple(r) for r in rep.read_wide_rows(spark, target).collect()} == whole
     assert {tuple(r) for r in rep.compact(spark, target).collect()} == whole
     assert {tuple(r) for r in rep.read_wide_rows(spark, target).collect()} == whole
-    assert rep._committed_generation(spark, target) == 5
+    assert rep._newest_cells(spark, target) == (2, {"r1": 5})
 
 
 def test_document_compaction_equals_batch_state(spark):
