@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from rowtide.operators import history as h
 from rowtide.session import new_work_path, read_table, scratch_database, table_path
 from rowtide.sinks.history_tables import expire_history, read_history, upsert_into
+from rowtide.streaming.commit_feed import feed_changes
 
 IDENTITY = ["name", "uid"]
 PRECOMBINE = "ts"
+# What tells apart a commit's rows for one record: the greatest counts.
+FEED_ORDER = ["ts", "update_time", "addr"]
 DATA_COLUMNS = ["uid", "name", "addr", "update_time", "ts"]
 READ_COLUMNS = [*DATA_COLUMNS, "commit_id", "commit_ts"]
 HISTORY_COLUMNS = [*DATA_COLUMNS, *h.COMMIT_COLUMNS]
@@ -97,6 +100,16 @@ def keyed_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                              ["addr", "update_time", "ts"])
 
 
+def commit_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts, updates and deletes of every commit of the profile table, from a stream over its history."""
+    root = new_work_path(spark, "commit-feed")
+    schema = read_table(spark, tables_dir, "profile_history").schema
+    history = spark.readStream.schema(schema).option("pathGlobFilter", "profile_history.parquet").parquet(tables_dir)
+    query = feed_changes(history, IDENTITY, FEED_ORDER, f"{root}/changes", f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/changes").select("commit_id", "commit_ts", *IDENTITY, "change", "addr", "update_time", "ts")
+
+
 def history_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shorten the profile history up to an instant; every later read stays the same."""
     table = f"{scratch_database(spark, 'expiry')}.profile_history"

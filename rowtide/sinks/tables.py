@@ -201,6 +201,25 @@ def load_files(
         rows.write.insertInto(table, overwrite=overwrite)
 
 
+def load_partition(spark: SparkSession, path: str, table: str, partition_col: str, value: str, overwrite: bool) -> None:
+    """Load a folder of Parquet files into one partition of ``table``, whatever other partitions hold.
+
+    With ``overwrite`` the folder becomes the partition's: its files are used as they were delivered, so it
+    must stay where it is.  The files that the partition had before stay for the operator to remove.
+    Without it the rows are added to the partition.  The files lack the partition column.
+    """
+    columns = [F.col(c) for c in spark.table(table).columns if c != partition_col]
+    quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+    named = f"PARTITION ({partition_col} = '{quoted}')"
+    if overwrite:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {named} LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {table} {named} SET LOCATION '{path}'")
+    else:
+        rows = spark.read.parquet(path).select(*columns, F.lit(value).alias(partition_col))
+        rows.select(spark.table(table).columns).write.insertInto(table)
+    spark.catalog.refreshTable(table)
+
+
 def replace_table(spark: SparkSession, table: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
     """Replace ``table``'s whole content with ``rows``, even when ``rows`` reads that table.
 
