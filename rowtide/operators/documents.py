@@ -70,6 +70,19 @@ def document_actions(changes: DataFrame, index: str, fields: Sequence[str]) -> D
     )
 
 
+def documents_of_rows(rows: DataFrame, index: str, fields: Sequence[str]) -> DataFrame:
+    """``index`` actions that rebuild every document from the row view of a wide-row table.
+
+    Every row gets a document, soft-deleted ones too, so that no later update misses its document.  A
+    listed field without a cell gets the null marker; a row without a flag is live.
+    """
+    values = [(DELETE_FLAG, LIVE), *((f, NULL_MARKER) for f in _check_fields(fields))]
+    body = F.create_map(*[x for name, missing in values
+                          for x in (F.lit(name), F.coalesce(F.try_element_at("cells", F.lit(name)), F.lit(missing)))])
+    return rows.select(F.lit(index).alias("index"), F.col("row_key").alias("id"), F.lit(INDEX).alias("action"), body.alias("body"),
+                       F.lit("").alias("seq"))
+
+
 def action_op(action: str = "action", body: str = "body"):
     """The change operation behind an action: I, U, or D (an update setting only the flag)."""
     return (

@@ -1,4 +1,4 @@
-"""Late records, policies joined to customers, and republishing, on small made-up inputs and the small tables."""
+"""Late records, policies joined to customers, rebuilt indexes and republishing, on small made-up inputs and the small tables."""
 
 import datetime as dt
 
@@ -52,6 +52,14 @@ def test_every_live_policy_finds_its_customer(spark):
     assert {tuple(r) for r in replica.policies_with_customers(spark, folder).collect()} == want
 
 
+def test_rebuilt_index_has_a_document_per_row(spark):
+    folder = tables_dir("sf0.01")
+    want = set()
+    for r in cdc.live_wide_rows(spark, folder).collect():
+        want.add((cdc.CUSTOMER_INDEX, r.row_key, r.flag or "0", *(r.cells.get(f, "\\N") for f in cdc.CUSTOMER_DOC_FIELDS)))
+    assert {tuple(r) for r in replica.search_index_rebuild(spark, folder).collect()} == want
+
+
 def test_publishing_again_replaces_the_table(spark):
     table = f"{scratch_database(spark, 'publish')}.customer"
     cells = [(f"x_{i}", "info", "CUST_ID", str(i), "1") for i in range(3)]  # made-up customers
