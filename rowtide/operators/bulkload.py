@@ -182,20 +182,26 @@ def read_cells(cells_path: str, spark) -> DataFrame:
     return spark.read.parquet(cells_path).select(*CELL_COLUMNS)
 
 
-def region_histogram(row_keys: DataFrame, n: int) -> DataFrame:
-    """Even split of the key space into n ranges, with the number of row keys in each.
+def region_histogram(row_keys: DataFrame, n: int, start: int = 0, end: int = KEY_SPACE - 1) -> DataFrame:
+    """Even split of the key range from ``start`` to ``end`` into n ranges, with the number of row keys in each.
 
+    Without bounds the whole key space is split, and keys without a hexadecimal prefix count for the first
+    range; with them only keys inside count.
     The n-row range table is built by Spark and joined to per-range counts, so
     empty ranges appear with zero.
     """
-    step = bucket_step(n)
-    counts = row_keys.groupBy(hex_bucket(F.col("row_key"), n).alias("bucket")).agg(
+    step = bucket_step(n, start, end)
+    if (start, end) != (0, KEY_SPACE - 1):
+        prefix = F.substring("row_key", 1, 8)
+        place = F.when(prefix.rlike("^[0-9a-fA-F]{8}$"), F.conv(prefix, 16, 10).cast("long"))
+        row_keys = row_keys.where(place.between(start, end))
+    counts = row_keys.groupBy(hex_bucket(F.col("row_key"), n, start, end).alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     spark = row_keys.sparkSession
     ranges = spark.range(n).select(F.col("id").cast("int").alias("bucket"))
-    lower = F.col("bucket").cast("long") * F.lit(step)
-    upper = F.when(F.col("bucket") == F.lit(n - 1), F.lit(KEY_SPACE - 1)).otherwise(lower + F.lit(step - 1))
+    lower = F.col("bucket").cast("long") * F.lit(step) + F.lit(start)
+    upper = F.when(F.col("bucket") == F.lit(n - 1), F.lit(end)).otherwise(lower + F.lit(step - 1))
     bounds = ranges.select("bucket", hex_bound(lower).alias("lower"), hex_bound(upper).alias("upper"))
     return bounds.join(F.broadcast(counts), "bucket", "left").select(
         "bucket", "lower", "upper", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rowtide.operators.bulkload import region_histogram
 from rowtide.plans import bulk
 
 CONFIG = [("made_up", name, i) for i, name in enumerate(["id", "name", "city"])]
@@ -36,3 +37,9 @@ def test_files_are_even_sorted_and_disjoint(spark, tmp_path, ids):
         assert all(a[-1] <= b[0] for a, b in zip(own, own[1:]))
         assert [n for b, n in sorted(files) if b == bucket] == list(range(len(own)))
     assert Counter(r.value for r in rows if r.qualifier == "ID") == Counter(ids)
+
+
+def test_histogram_splits_a_given_key_range(spark):
+    keys = ["00000000_a", "00000010_b", "00000017_c", "0000001f_d", "00000020_e", "not hexadecimal", None]
+    found = region_histogram(spark.createDataFrame([(k,) for k in keys], "row_key string"), 2, start=0x10, end=0x1F).collect()
+    assert sorted(map(tuple, found)) == [(0, "00000010", "00000017", 2), (1, "00000018", "0000001f", 1)]
