@@ -27,6 +27,7 @@ from rowtide.operators.envelope import (
     distinct_records,
 )
 from rowtide.operators.lag import replication_lag as lag_report
+from rowtide.operators.periods import attribute_periods
 from rowtide.session import materialize, spread, table_path
 from rowtide.sources.changes import RECORD_ID, from_timestamp, read_records, start_offsets
 
@@ -34,6 +35,7 @@ CUSTOMER_TOPIC = "ogg.crm.customer"
 POLICY_TOPIC = "ogg.crm.policy"
 KEY_FIELDS = {CUSTOMER_TOPIC: ["CUST_ID"], POLICY_TOPIC: ["POLICY_NO", "ITEM_NO"]}
 CUSTOMER_INDEX = "crm_customer"
+TRACKED_ATTRIBUTES = ["CITY", "VIP_LEVEL"]
 CUSTOMER_DOC_FIELDS = ["CUST_NAME", "MOBILE", "CITY", "VIP_LEVEL", "BALANCE"]
 # 2025-03-15T00:00:00Z, the start point of the timestamp-started replication.
 REPLICATION_START_MS = 1741996800000
@@ -117,6 +119,11 @@ def live_wide_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_row_view(wide_row_state(spark, tables_dir))
 
 
+def customer_attribute_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History dimension of the customers: the periods in which city, VIP level and deletion state stayed the same."""
+    return attribute_periods(customer_cells(spark, tables_dir, distinct=False), TRACKED_ATTRIBUTES)
+
+
 def composite_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salted row key of every policy key, with the number of distinct changes to it."""
     raw = distinct_records(change_log(spark, tables_dir).where(F.col("topic") == F.lit(POLICY_TOPIC)))
