@@ -91,6 +91,26 @@ def state_at_position(changes: DataFrame, position: str, family: str = DEFAULT_F
     return fold_cells(cell_mutations(changes.where(F.col("pos") <= F.lit(position)), family))
 
 
+def erasures(state: DataFrame, position: str) -> DataFrame:
+    """Rows soft-deleted before log position ``position`` that still hold data, and the position up to which it is to go.
+
+    That position (``upto``) is the row's last write so far, so it covers updates made after the delete.
+    """
+    is_flag = F.col("qualifier") == F.lit(DELETE_FLAG)
+    rows = state.groupBy("row_key").agg(
+        F.max(F.when(is_flag, F.struct("value", "seq"))).alias("_flag"), F.max("seq").alias("upto"),
+        F.bool_or(~is_flag).alias("_has_data"))
+    deleted = (F.col("_flag.value") == F.lit(DELETED)) & (F.col("_flag.seq") < F.lit(position))
+    return rows.where(deleted & F.col("_has_data")).select("row_key", "upto")
+
+
+def without_erased(cells: DataFrame, erased: DataFrame) -> DataFrame:
+    """Cell writes less the data of :func:`erasures`; flags stay, so that a later update does not make a row look live."""
+    gone = erased.groupBy(F.col("row_key").alias("_erased")).agg(F.max("upto").alias("_upto"))
+    return cells.join(gone, (F.col("row_key") == F.col("_erased")) & (F.col("seq") <= F.col("_upto"))
+                      & (F.col("qualifier") != F.lit(DELETE_FLAG)), "left_anti")
+
+
 def wide_row_view(state: DataFrame) -> DataFrame:
     """One row per row key: its cells as a map, their count, the flag and liveness.
 
