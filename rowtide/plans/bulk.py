@@ -228,12 +228,12 @@ def bulk_load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bucket_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loaded cell's bucket and 1-based position inside it in (row_key, qualifier) order.
 
-    The cells are written first, one sorted file per bucket, and ranked as they were written.
+    The cells are written first, one sorted file per bucket, so a cell's place in its file is its rank.
     """
     target = new_work_path(spark, "sorted-buckets")
     load_table(member_dw(spark, tables_dir), MEMBER_ID, target, MEMBER_BUCKETS, splits=1)
-    cells = bl.read_cells(target, spark).select("row_key", "qualifier", "bucket")
-    return bl.positions_within(cells, "bucket", ["row_key", "qualifier"])
+    return spark.read.parquet(target).select(
+        "row_key", "qualifier", "bucket", (F.col("_metadata.row_index") + 1).alias("position"))
 
 
 def unpivot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
