@@ -11,10 +11,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+#: Whether Spark removes a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: Folders written inside each open ``temporary_tables`` block, the innermost block last.
+_temporary: ContextVar[tuple[list[str], ...]] = ContextVar("temporary", default=())
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -64,7 +72,39 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside this block when the block ends.
+
+    A result that is read after the block must be written with ``lasting=True``,
+    since DataFrames read their tables only when an action runs.  In nested
+    blocks such a result lasts until the next outer block ends.
+    """
+    written: list[str] = []
+    token = _temporary.set((*_temporary.get(), written))
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
+def materialize(df: DataFrame, name: str = "stage", lasting: bool = False) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage: later readers see exactly the rows that were
@@ -73,8 +113,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     identically, where a job overwrites the table it read, or where one
     result feeds several writes.  Unlike an eager ``checkpoint()``, which
     runs its input once to count it and again to save it, this computes the
-    input once.
+    input once.  Once the table is written, the shuffle files behind it are
+    removed.  The table itself stays, unless a :func:`temporary_tables` block
+    is open; ``lasting`` keeps it beyond the innermost one.
     """
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    blocks = _temporary.get()[:-1] if lasting else _temporary.get()
+    if blocks:
+        blocks[-1].append(path)
+    with _shuffles_freed(spark):
+        df.write.parquet(path)
+    return spark.read.parquet(path)
