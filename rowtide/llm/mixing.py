@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.rows import numbered, unused_name
 from rowtide.llm.words import WORD_PATTERN
-from rowtide.session import materialize
+from rowtide.session import materialize, temporary_tables
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -207,6 +207,8 @@ def mixed_documents(docs: DataFrame, stored: bool = False, **options) -> DataFra
     """
     row, times = unused_name("row", docs.columns), unused_name("times", docs.columns)
     rows = numbered(docs, row, stored)
-    taken = mix_sources(rows.select("doc_id", "source", "text", row), row_column=row, **options).where("copies > 0")
-    taken = taken.select(F.col(row), F.sequence(F.lit(1), F.col("copies")).alias(times))
-    return rows.join(taken, row).withColumn(times, F.explode(times)).drop(row, times)
+    with temporary_tables(docs.sparkSession):
+        mix = mix_sources(rows.select("doc_id", "source", "text", row), row_column=row, **options)
+        # stored by itself, its size tells Spark whether it fits a broadcast or the texts must be shuffled
+        taken = materialize(mix.where("copies > 0").select(row, F.col("copies").alias(times)), "taken", lasting=True)
+    return rows.join(taken, row).withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(row, times)

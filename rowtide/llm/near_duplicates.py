@@ -41,7 +41,7 @@ from rowtide.llm.blocks import meet
 from rowtide.llm.components import component_ids
 from rowtide.llm.rows import numbered, unused_name
 from rowtide.llm.words import chunks, mix, shingles, word_hashes
-from rowtide.session import materialize
+from rowtide.session import materialize, temporary_tables
 
 WORDS = 5
 #: Least similarity in hundredths.
@@ -266,8 +266,11 @@ def _grouped(docs: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest doc_id it is linked to, directly or not), kept."""
     component = F.col("first.doc_id")
-    return _grouped(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")).select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    with temporary_tables(docs.sparkSession):
+        return materialize(_grouped(rows).select(
+            "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")),
+            "near-duplicates", lasting=True)
 
 
 def without_near_duplicates(docs: DataFrame, stored: bool = False) -> DataFrame:
@@ -277,5 +280,8 @@ def without_near_duplicates(docs: DataFrame, stored: bool = False) -> DataFrame:
     """
     row = unused_name("row", docs.columns)
     rows = numbered(docs, row, stored)
-    dropped = _grouped(rows.select(F.col(row).alias("row"), "doc_id", "text")).where("row <> first.row")
-    return rows.join(dropped.select(F.col("row").alias(row)), row, "left_anti").drop(row)
+    with temporary_tables(docs.sparkSession):
+        groups = _grouped(rows.select(F.col(row).alias("row"), "doc_id", "text"))
+        # stored by itself, its size tells Spark whether it fits a broadcast or the texts must be shuffled
+        dropped = materialize(groups.where("row <> first.row").select(F.col("row").alias(row)), "dropped", lasting=True)
+    return rows.join(dropped, row, "left_anti").drop(row)
