@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import history as h
-from rowtide.session import new_work_path, read_table, scratch_database, table_path
+from rowtide.session import new_work_path, read_table, scratch_database, table_path, table_stream_path
 from rowtide.sinks.history_tables import expire_history, read_history, upsert_into
 from rowtide.streaming.commit_feed import feed_changes
 
@@ -104,7 +104,7 @@ def commit_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserts, updates and deletes of every commit of the profile table, from a stream over its history."""
     root = new_work_path(spark, "commit-feed")
     schema = read_table(spark, tables_dir, "profile_history").schema
-    history = spark.readStream.schema(schema).option("pathGlobFilter", "profile_history.parquet").parquet(tables_dir)
+    history = spark.readStream.schema(schema).parquet(table_stream_path(tables_dir, "profile_history"))
     query = feed_changes(history, IDENTITY, FEED_ORDER, f"{root}/changes", f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return spark.read.parquet(f"{root}/changes").select("commit_id", "commit_ts", *IDENTITY, "change", "addr", "update_time", "ts")
