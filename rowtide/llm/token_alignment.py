@@ -45,6 +45,8 @@ from rowtide.session import materialize
 TABLE_PAIRS = 1 << 19
 #: Characters of text whose tokens are aligned together.
 BATCH_CHARS = 1 << 19
+#: Pairs that are looked at together when the stored documents are read again.
+BATCH_PAIRS = 1 << 19
 
 _split_spaces = re.compile(" *[^ ]+| +").findall
 _SPACE_MARK, _BYTE_PIECE = "▁", re.compile("<0x([0-9A-F]{2})>")
@@ -183,6 +185,16 @@ def _pairs(column: pa.Array) -> np.ndarray:
     return sums - np.repeat(before, np.diff(offsets))
 
 
+def _parts(batches: Iterator[pa.RecordBatch], most: int = BATCH_PAIRS) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``most`` pairs, or of one document that has more."""
+    for batch in batches:
+        offsets, begin = batch["pairs"].offsets.to_numpy(), 0
+        while begin < len(batch):
+            end = max(begin + 1, int(np.searchsorted(offsets, int(offsets[begin]) + most, "right")) - 1)
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def aligned_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Per row of ``docs`` its tokens, groups and distinct pairs, written once to shared files.
 
@@ -211,7 +223,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """How many documents hold each pair linked: pair, n, and ``best``: no other pair of its first id has more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             counted = pa.table({"pair": _pairs(batch["pairs"])}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
             yield from counted.select(["pair", "count_all"]).rename_columns(["pair", "n"]).to_batches()
 
@@ -248,7 +260,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, table_pairs:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, numbers, best = known.value
-        for batch in batches:
+        for batch in _parts(batches):
             pairs, times = _pairs(batch["pairs"]), batch["times"].flatten().to_numpy().astype(np.int64)
             at = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
             hit = keys[at] == pairs if len(keys) else np.zeros(len(pairs), bool)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -154,3 +155,12 @@ def test_alignment_matches_brute_force(spark, table_pairs):
     got = token_alignment.align_tokenizers(docs, *paths, table_pairs=table_pairs)
     assert sorted(map(tuple, got.collect())) == brute_alignment(texts, *paths)
     assert token_alignment.align_tokenizers(docs.limit(0), *paths).count() == 0
+
+
+def test_stored_pairs_are_read_in_bounded_parts():
+    sizes = [3, 0, 4, 9, 1, 1, 1, 2]
+    pairs = pa.array([[10 * i + k for k in range(n)] for i, n in enumerate(sizes)], pa.list_(pa.int64()))
+    batch = pa.record_batch({"row": pa.array(range(len(sizes))), "pairs": pairs}).slice(1)
+    parts = list(token_alignment._parts(iter([batch]), most=4))
+    assert [part["row"].to_pylist() for part in parts] == [[1, 2], [3], [4, 5, 6], [7]]
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
