@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.llm.pieces import forget_pieces
 from rowtide.llm.words import chunks
 
 FOLDS = 5
@@ -58,6 +59,7 @@ def score_column(score: Callable[[list], np.ndarray]) -> Callable[[Column], Colu
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
+        forget_pieces()
         parts = [score(group) for group in chunks(texts.to_pylist())]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.rows import numbered, unused_name
+from rowtide.llm.rows import numbered, unused_name, with_values
 from rowtide.llm.words import WORD_PATTERN
 from rowtide.session import materialize, temporary_tables
 
@@ -209,6 +209,5 @@ def mixed_documents(docs: DataFrame, stored: bool = False, **options) -> DataFra
     rows = numbered(docs, row, stored)
     with temporary_tables(docs.sparkSession):
         mix = mix_sources(rows.select("doc_id", "source", "text", row), row_column=row, **options)
-        # stored by itself, its size tells Spark whether it fits a broadcast or the texts must be shuffled
-        taken = materialize(mix.where("copies > 0").select(row, F.col("copies").alias(times)), "taken", lasting=True)
-    return rows.join(taken, row).withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(row, times)
+        taken = with_values(rows, row, mix.where("copies > 0").select(F.col(row).alias("row"), F.col("copies").alias("value")), times)
+    return taken.where(F.col(times) > 0).withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(row, times)

@@ -39,7 +39,8 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.blocks import meet
 from rowtide.llm.components import component_ids
-from rowtide.llm.rows import numbered, unused_name
+from rowtide.llm.pieces import forget_pieces
+from rowtide.llm.rows import numbered, unused_name, with_values
 from rowtide.llm.words import chunks, mix, shingles, word_hashes
 from rowtide.session import materialize, temporary_tables
 
@@ -83,6 +84,7 @@ def set_name(s: np.ndarray) -> bytes | None:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, name of the set and signature of every document."""
+    forget_pieces()
     for batch in batches:
         done = 0
         for group in chunks(batch["text"].to_pylist()):
@@ -282,6 +284,6 @@ def without_near_duplicates(docs: DataFrame, stored: bool = False) -> DataFrame:
     rows = numbered(docs, row, stored)
     with temporary_tables(docs.sparkSession):
         groups = _grouped(rows.select(F.col(row).alias("row"), "doc_id", "text"))
-        # stored by itself, its size tells Spark whether it fits a broadcast or the texts must be shuffled
-        dropped = materialize(groups.where("row <> first.row").select(F.col("row").alias(row)), "dropped", lasting=True)
-    return rows.join(dropped, row, "left_anti").drop(row)
+        dropped = groups.where("row <> first.row").select("row", F.lit(1).alias("value"))
+        marked = with_values(rows, row, dropped, mark := unused_name("dropped", rows.columns))
+    return marked.where(F.col(mark) == 0).drop(row, mark)

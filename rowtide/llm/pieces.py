@@ -7,6 +7,7 @@ import json
 import os
 import re
 import unicodedata
+import weakref
 from collections.abc import Callable
 from pathlib import Path
 from typing import Any
@@ -111,6 +112,16 @@ class PieceEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
 
 
+#: The caches of this process.
+_caches: weakref.WeakSet[PieceCache] = weakref.WeakSet()
+
+
+def forget_pieces() -> None:
+    """Empty the piece caches of this worker process, for tasks that do not use them and need the memory."""
+    for cache in list(_caches):
+        cache.forget()
+
+
 class PieceCache:
     """What ``work`` answers about pieces, remembered in two generations.
 
@@ -121,6 +132,11 @@ class PieceCache:
 
     def __init__(self, work: Callable[[list[str]], list[Any]], known: dict[str, Any] | None = None):
         self.work, self.known = work, known or {}
+        self.forget()
+        _caches.add(self)
+
+    def forget(self) -> None:
+        """Drop all answers but the known ones."""
         self.table, self.older = dict(self.known), {}
 
     def look_up(self, pieces: list[str]) -> list[Any]:

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rowtide.llm import mixing, near_duplicates, queries, token_counts
 from rowtide.llm.archive_derivatives import derive
-from rowtide.llm.rows import numbered, unused_name
+from rowtide.llm.pieces import PieceCache, forget_pieces
+from rowtide.llm.rows import numbered, unused_name, with_values
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +132,25 @@ def test_top_inner_products_match_brute_force(spark, tables):
         scores = sorted((-sum(a * b for a, b in zip(whole[query], v, strict=True)), i) for i, v in whole.items() if i != query)
         want |= {(query, k + 1, i, -s) for k, (s, i) in enumerate(scores[:5])}
     assert set(map(tuple, queries.top_inner_products(spark, tables).collect())) == want
+
+
+def test_values_reach_their_rows_without_moving_them(spark, tmp_path):
+    spark.range(20_000).selectExpr("id", "repeat('text ', 20) AS packed").repartition(3).write.parquet(str(tmp_path / "rows"))
+    rows = numbered(spark.read.parquet(str(tmp_path / "rows")), "row", stored=True)
+    values = rows.where("id % 3 > 0").selectExpr("row", "id % 3 AS value")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")  # a list of the rows alone would be larger
+    try:
+        found = with_values(rows, "row", values, "value")
+        assert found.where("value <> id % 3").count() == 0 and found.count() == 20_000
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_forgotten_pieces_are_worked_out_again():
+    asked = []
+    cache = PieceCache(lambda pieces: asked.extend(pieces) or [len(p) for p in pieces], {"known": 0})
+    assert cache.look_up(["a", "known"]) == [1, 0]
+    forget_pieces()
+    assert len(cache.table) == 1 and cache.look_up(["a", "known"]) == [1, 0] and asked == ["a", "a"]
