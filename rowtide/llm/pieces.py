@@ -8,6 +8,7 @@ import os
 import re
 import unicodedata
 import weakref
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 from typing import Any
@@ -66,6 +67,16 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
+#: What remembers pieces in this process.
+_caches: weakref.WeakSet[PieceCache | PieceEncoder] = weakref.WeakSet()
+
+
+def forget_pieces() -> None:
+    """Empty the piece caches of this worker process, for tasks that do not use them and need the memory."""
+    for cache in list(_caches):
+        cache.forget()
+
+
 class PieceEncoder:
     """Token ids of pieces, from a tokenizer with a byte-level vocabulary.
 
@@ -81,7 +92,12 @@ class PieceEncoder:
         self.lowers = '"Lowercase"' in json.dumps(json.loads(definition)["normalizer"])
         self.letters = {ord(chr(b)): letter for b, letter in byte_letters().items()}
         self.closings: dict[str, list[int]] = {"": []}
-        self.words: dict[str, list[int]] = {}
+        self.forget()
+        _caches.add(self)
+
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self.words: dict[str, bytes] = {}  # ids as unsigned integers, which take a quarter of a list's memory
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         out, rest = [], []
@@ -102,8 +118,8 @@ class PieceEncoder:
                 if len(self.words) >= CACHE_PIECES:
                     self.words.clear()
                 letters = core if core is word and core.isascii() else core.encode().decode("latin-1").translate(self.letters)
-                ids = self.words[core] = [token.id for token in self.model.tokenize(letters)]
-            out.append(ids + self.closings[closing])
+                ids = self.words[core] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            out.append(memoryview(ids).cast("I").tolist() + self.closings[closing])
         for (place, _), ids in zip(rest, self._full([piece for _, piece in rest]), strict=True):
             out[place] = ids
         return out
@@ -112,16 +128,6 @@ class PieceEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
 
 
-#: The caches of this process.
-_caches: weakref.WeakSet[PieceCache] = weakref.WeakSet()
-
-
-def forget_pieces() -> None:
-    """Empty the piece caches of this worker process, for tasks that do not use them and need the memory."""
-    for cache in list(_caches):
-        cache.forget()
-
-
 class PieceCache:
     """What ``work`` answers about pieces, remembered in two generations.
 

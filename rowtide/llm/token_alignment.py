@@ -37,7 +37,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.pieces import PieceCache, PieceEncoder, byte_letters, read_tokenizer, split_pieces
+from rowtide.llm.pieces import PieceCache, PieceEncoder, byte_letters, forget_pieces, read_tokenizer, split_pieces
 from rowtide.llm.words import chunks
 from rowtide.session import materialize
 
@@ -209,7 +209,7 @@ def aligned_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFram
         labels = _labels(len(a.tokens), len(b.tokens))
         for batch in batches:
             done = 0
-            for group in chunks(batch["text"].to_pylist(), BATCH_CHARS):
+            for group in chunks(batch["text"], BATCH_CHARS):
                 yield _align(a, b, labels, batch["row"].slice(done, len(group)), batch["doc_id"].slice(done, len(group)),
                              [text or "" for text in group])
                 done += len(group)
@@ -223,6 +223,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """How many documents hold each pair linked: pair, n, and ``best``: no other pair of its first id has more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         for batch in _parts(batches):
             counted = pa.table({"pair": _pairs(batch["pairs"])}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
             yield from counted.select(["pair", "count_all"]).rename_columns(["pair", "n"]).to_batches()
@@ -259,6 +260,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, table_pairs:
         tuple(table[c].to_numpy() for c in ("pair", "n", "best")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         keys, numbers, best = known.value
         for batch in _parts(batches):
             pairs, times = _pairs(batch["pairs"]), batch["times"].flatten().to_numpy().astype(np.int64)

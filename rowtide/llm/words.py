@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -129,8 +130,13 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.nd
     return mix(out[(at + words <= ends) | (at == firsts)]), np.concatenate(([0], np.cumsum(counts)))
 
 
-def chunks(texts: Iterable[str | None], chars: int = CHUNK_CHARS) -> Iterator[list[str | None]]:
-    """Consecutive groups of texts of about ``chars`` characters; a longer text is a group of its own."""
+def chunks(texts: Iterable[str | None] | pa.Array, chars: int = CHUNK_CHARS) -> Iterator[list[str | None]]:
+    """Consecutive groups of texts of about ``chars`` characters; a longer text is a group of its own.
+
+    The texts of an Arrow array become Python strings only when their group is asked for.
+    """
+    if isinstance(texts, pa.Array):
+        texts = (text.as_py() for text in texts)
     group, size = [], 0
     for text in texts:
         length = len(text or "")

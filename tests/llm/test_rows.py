@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,8 +14,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rowtide.llm import mixing, near_duplicates, queries, token_counts
 from rowtide.llm.archive_derivatives import derive
-from rowtide.llm.pieces import PieceCache, forget_pieces
+from rowtide.llm.pieces import PieceCache, PieceEncoder, forget_pieces, read_tokenizer
 from rowtide.llm.rows import numbered, unused_name, with_values
+from rowtide.llm.words import chunks
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +156,17 @@ def test_forgotten_pieces_are_worked_out_again():
     assert cache.look_up(["a", "known"]) == [1, 0]
     forget_pieces()
     assert len(cache.table) == 1 and cache.look_up(["a", "known"]) == [1, 0] and asked == ["a", "a"]
+
+
+def test_an_encoder_forgets_its_words_and_gives_the_same_ids_again():
+    encoder = PieceEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    pieces = [" unremarkably", "naïveté,", " a"]
+    first = encoder.encode(pieces)
+    assert encoder.words and encoder.encode(pieces) == first == encoder._full(pieces)
+    forget_pieces()
+    assert not encoder.words and encoder.encode(pieces) == first
+
+
+def test_texts_of_an_arrow_array_come_in_groups():
+    texts = ["ab", None, "cdef", "g"]
+    assert list(chunks(pa.array(texts), 3)) == list(chunks(texts, 3)) == [["ab", None], ["cdef"], ["g"]]
