@@ -34,6 +34,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Words of more bytes count as long.
 SHORT_BYTES = 48
 _GROUP_WORDS = 2048
+#: Pieces that one generation of a worker's cache holds; texts, ids and decoded texts need memory beside it.
+CACHE_PIECES = 250_000
 _NO_MERGE = np.int64(1 << 40)
 
 
@@ -148,7 +150,7 @@ def load_pairs(definition: str) -> BytePairs:
 @functools.lru_cache(maxsize=2)
 def _piece_ids(definition: str) -> PieceCache:
     """Ids of pieces, remembered by the worker process."""
-    return PieceCache(load_pairs(definition).encode_pieces)
+    return PieceCache(load_pairs(definition).encode_pieces, size=CACHE_PIECES)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -163,7 +165,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
         cache = _piece_ids(definition)
         for batch in batches:
             done = 0
-            for group in chunks(batch["text"].to_pylist()):
+            for group in chunks(batch["text"]):
                 pieces = [pieces_of(text or "", split_pieces, model.special) for text in group]
                 answers = iter(cache.look_up(list(itertools.chain.from_iterable(pieces))))
                 found = [b"".join(itertools.islice(answers, len(p))) for p in pieces]

@@ -42,8 +42,9 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, features: Call
     sample = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
 
     def extract(batches):
+        forget_pieces()
         for batch in batches:
-            found = [f for group in chunks(batch["text"].to_pylist()) for f in features(group)]
+            found = [f for group in chunks(batch["text"]) for f in features(group)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["label"], pa.array([f.astype(np.int32) for f in found], pa.list_(pa.int32()))],
                 names=["doc_id", "label", "features"])
@@ -60,7 +61,7 @@ def score_column(score: Callable[[list], np.ndarray]) -> Callable[[Column], Colu
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
         forget_pieces()
-        parts = [score(group) for group in chunks(texts.to_pylist())]
+        parts = [score(group) for group in chunks(texts)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
 
     return lambda text: scored(F.make_valid_utf8(text))

@@ -87,7 +87,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     forget_pieces()
     for batch in batches:
         done = 0
-        for group in chunks(batch["text"].to_pylist()):
+        for group in chunks(batch["text"]):
             sets = shingle_sets(group)
             full = [s for s in sets if len(s)]
             marks = iter(signatures(full) if full else ())
@@ -113,7 +113,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for group in chunks(batch["text"].to_pylist()):
+        for group in chunks(batch["text"]):
             sets = shingle_sets(group)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(set_name, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],

@@ -132,12 +132,12 @@ class PieceCache:
     """What ``work`` answers about pieces, remembered in two generations.
 
     A full generation becomes the older one, and pieces that are met again return to the new one, so
-    frequent pieces stay.  ``known`` holds answers that are never dropped.  Keep a cache in the worker
-    process, so that later tasks find it filled.
+    frequent pieces stay.  A generation holds about ``size`` pieces; ``known`` holds answers that are
+    never dropped.  Keep a cache in the worker process, so that later tasks find it filled.
     """
 
-    def __init__(self, work: Callable[[list[str]], list[Any]], known: dict[str, Any] | None = None):
-        self.work, self.known = work, known or {}
+    def __init__(self, work: Callable[[list[str]], list[Any]], known: dict[str, Any] | None = None, size: int = CACHE_PIECES):
+        self.work, self.known, self.size = work, known or {}, size
         self.forget()
         _caches.add(self)
 
@@ -148,7 +148,7 @@ class PieceCache:
     def look_up(self, pieces: list[str]) -> list[Any]:
         table = self.table
         missing = set(pieces).difference(table)
-        if missing and len(table) > CACHE_PIECES + len(self.known):
+        if missing and len(table) > self.size + len(self.known):
             self.older, self.table = table, dict(self.known)
             table = self.table
             missing = set(pieces).difference(table)

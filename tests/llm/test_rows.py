@@ -158,6 +158,13 @@ def test_forgotten_pieces_are_worked_out_again():
     assert len(cache.table) == 1 and cache.look_up(["a", "known"]) == [1, 0] and asked == ["a", "a"]
 
 
+def test_a_cache_keeps_two_generations_of_its_size():
+    cache = PieceCache(lambda pieces: [len(p) for p in pieces], size=10)
+    for i in range(100):
+        assert cache.look_up([f"{i}", "often"]) == [len(f"{i}"), 5]
+    assert len(cache.table) + len(cache.older) <= 26 and "often" in cache.table
+
+
 def test_an_encoder_forgets_its_words_and_gives_the_same_ids_again():
     encoder = PieceEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     pieces = [" unremarkably", "naïveté,", " a"]
